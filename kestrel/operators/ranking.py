@@ -34,3 +34,23 @@ def rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[C
     w = Window.partitionBy(*partition_by).orderBy(*_order(order_by))
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked.where(F.col(rank_col) <= k) if k is not None else ranked
+
+
+def dense_ids(df: DataFrame, order_by: Sequence[str], bucket: Column, id_col: str = "id") -> DataFrame:
+    """Number rows 1, 2, ... in ``order_by`` order without funnelling the
+    table through one task.
+
+    ``bucket`` must be non-decreasing in ``order_by`` order (for example the
+    hour of a timestamp that leads the order).  Rows are numbered inside each
+    bucket, and each bucket is offset by the row count of all earlier
+    buckets, a running sum over one row per bucket.
+    """
+    with_bucket = df.withColumn("_bucket", bucket)
+    sizes = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_bucket").orderBy(*order_by)
+    numbered = with_bucket.withColumn("_n", F.row_number().over(inside))
+    return (numbered.join(offsets, "_bucket", "inner")
+            .withColumn(id_col, (F.col("_offset") + F.col("_n")).cast("int"))
+            .drop("_bucket", "_n", "_offset"))
