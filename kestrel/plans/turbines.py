@@ -150,3 +150,9 @@ SELECT key, arg_max(fan_no, msg_offset) AS fan_no, arg_max(status, msg_offset) A
 FROM ({ROUTE_TURBINE_STATUS_SQL.replace('SELECT msg_offset, key,', 'SELECT msg_offset, value, key,', 1)})
 GROUP BY key
 """
+
+
+TURBINE_MONITOR_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY call_time, fan_no) AS INTEGER) AS id, fan_no, call_time, call_count
+FROM ({OVERHEAT_ALERTS_SQL})
+"""
