@@ -6,7 +6,7 @@ drawn per row number from a seed, so it does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -23,27 +23,46 @@ def _split(readings: DataFrame, test_fraction: float, seed: int) -> tuple[DataFr
     return rows.where(~F.col("in_test")), rows.where(F.col("in_test"))
 
 
+def fit_level_classifier(train: DataFrame, num_trees: int = 20, max_depth: int = 20,
+                         seed: int = 7) -> PipelineModel:
+    """A random forest of pollution level over the weather features.  Deep
+    trees keep node ids cached on the executors instead of re-deriving them."""
+    forest = RandomForestClassifier(labelCol="label_d", featuresCol="features", numTrees=num_trees,
+                                    maxDepth=max_depth, seed=seed, cacheNodeIds=True)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
+    return pipeline.fit(train.withColumn("label_d", F.col("level").cast("double")))
+
+
 def level_classifier_predictions(readings: DataFrame, num_trees: int = 20, max_depth: int = 20,
-                                 test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+                                 test_fraction: float = 0.2, seed: int = 7,
+                                 model: PipelineModel | None = None) -> DataFrame:
     """Train a random forest of pollution level on 80% of complete rows and
     predict the rest: (row_no, level, predicted_level, predicted_label)."""
     train, test = _split(readings, test_fraction, seed)
-    forest = RandomForestClassifier(labelCol="label_d", featuresCol="features", numTrees=num_trees,
-                                    maxDepth=max_depth, seed=seed)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    model = pipeline.fit(train.withColumn("label_d", F.col("level").cast("double")))
+    model = model or fit_level_classifier(train, num_trees, max_depth, seed)
     pred = model.transform(test)
     return pred.select("row_no", "level", F.col("prediction").cast("int").alias("predicted_level"),
                        pollution_label(F.col("prediction").cast("int")).alias("predicted_label"))
 
 
+def fit_pm_regressor(train: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 7) -> PipelineModel:
+    """A random forest regressor of PM2.5 over the weather features."""
+    forest = RandomForestRegressor(labelCol="pm", featuresCol="features", numTrees=num_trees,
+                                   maxDepth=max_depth, seed=seed)
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
+    return pipeline.fit(train)
+
+
 def pm_regressor_predictions(readings: DataFrame, num_trees: int = 20, max_depth: int = 5,
-                             test_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+                             test_fraction: float = 0.2, seed: int = 7,
+                             model: PipelineModel | None = None) -> DataFrame:
     """Train a random forest regressor of PM2.5 on 80% of complete rows and
     predict the rest: (row_no, pm, prediction)."""
     train, test = _split(readings, test_fraction, seed)
-    forest = RandomForestRegressor(labelCol="pm", featuresCol="features", numTrees=num_trees,
-                                   maxDepth=max_depth, seed=seed)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    model = pipeline.fit(train)
+    model = model or fit_pm_regressor(train, num_trees, max_depth, seed)
     return model.transform(test).select("row_no", "pm", "prediction")
+
+
+def split_readings(readings: DataFrame, test_fraction: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out complete rows with features and levels."""
+    return _split(readings, test_fraction, seed)

@@ -1,0 +1,24 @@
+"""Fitted results kept for the life of a Spark application.
+
+Several jobs read the same fitted model (its predictions, its error, its
+feature importances).  Keyed by application and table folder, a model is
+trained once per application and reused.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import SparkSession
+
+V = TypeVar("V")
+_fitted: dict[tuple[str, str, str], object] = {}
+
+
+def fitted(spark: SparkSession, name: str, base_dir: str, fit: Callable[[], V]) -> V:
+    """The result of ``fit()`` for (application, name, base_dir), computed once."""
+    key = (spark.sparkContext.applicationId, name, base_dir)
+    if key not in _fitted:
+        _fitted[key] = fit()
+    return _fitted[key]  # type: ignore[return-value]

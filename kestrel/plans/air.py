@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.ml import air as M
 from kestrel.ml.evaluation import classification_error, regression_rmse
+from kestrel.ml.registry import fitted
 from kestrel.operators import air_quality as A
 from kestrel.sources.tables import load_table
 
@@ -77,7 +78,10 @@ FROM c JOIN i ON c.cbwd = i.cbwd
 
 def pollution_level_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of the pollution-level forest."""
-    return M.level_classifier_predictions(_readings(spark, base_dir))
+    readings = _readings(spark, base_dir)
+    model = fitted(spark, "pollution_level_classifier", base_dir,
+                   lambda: M.fit_level_classifier(M.split_readings(readings)[0]))
+    return M.level_classifier_predictions(readings, model=model)
 
 
 def pollution_classifier_error(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +91,10 @@ def pollution_classifier_error(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pollution_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of the PM2.5 forest regressor."""
-    return M.pm_regressor_predictions(_readings(spark, base_dir))
+    readings = _readings(spark, base_dir)
+    model = fitted(spark, "pollution_regressor", base_dir,
+                   lambda: M.fit_pm_regressor(M.split_readings(readings)[0]))
+    return M.pm_regressor_predictions(readings, model=model)
 
 
 def pollution_regressor_rmse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.ml.evaluation import classification_error
-from kestrel.ml.postings import category_predictions
+from kestrel.ml.postings import category_predictions, fit_category_model, labelled_rows
+from kestrel.ml.registry import fitted
 from kestrel.operators import postings as P
 from kestrel.operators.air_quality import category_index as _category_index
 from kestrel.sources.tables import load_table
@@ -119,7 +120,10 @@ FROM job_posts WHERE cate IS NOT NULL GROUP BY cate
 
 def job_category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out predictions of the job-category forest."""
-    return category_predictions(_posts(spark, base_dir))
+    posts = _posts(spark, base_dir)
+    model = fitted(spark, "job_category", base_dir,
+                   lambda: fit_category_model(labelled_rows(posts).where(~F.col("in_test"))))
+    return category_predictions(posts, model=model)
 
 
 def job_classifier_error(spark: SparkSession, base_dir: str) -> DataFrame:

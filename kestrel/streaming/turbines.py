@@ -51,6 +51,8 @@ def run_turbine_monitor(spark: SparkSession, feed: DataFrame, store_path: str, c
     counts = KeyedTable(spark, f"{store_path}_window_counts", ["fan_no", "window_start", "window_end"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         routed = T.route_status(T.parse_readings(batch, dedupe=False))
         hot = routed.where((F.col("status") == "Normal") & (F.col("temp") > threshold) & ~F.isnan("temp"))
         delta = (hot.groupBy("fan_no", F.window("ts", size, slide).alias("w"))
@@ -63,8 +65,9 @@ def run_turbine_monitor(spark: SparkSession, feed: DataFrame, store_path: str, c
         touched = delta.select("fan_no", "window_start", "window_end")
         now = counts.current().join(touched, ["fan_no", "window_start", "window_end"], "left_semi")
         alerts = (now.where(F.col("call_count") >= min_count)
-                  .select("fan_no", F.col("window_end").alias("call_time"), "call_count"))
+                  .select("fan_no", F.col("window_end").alias("call_time"), "call_count")).persist()
         store_alerts(store, alerts, batch_id)
+        alerts.unpersist()
         delta.unpersist()
 
     query = start_foreach_batch(msgs, handle, checkpoint, output_mode="append", available_now=available_now,

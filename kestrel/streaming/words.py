@@ -28,6 +28,8 @@ def run_word_counter(spark: SparkSession, feed: DataFrame, table_path: str, chec
     table = KeyedTable(spark, table_path, ["word"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         delta = Wd.running_word_counts(Wd.word_tokens(batch, dedupe=False))
         table.accumulate(delta, ["word_count"], batch_id)
 
@@ -62,6 +64,8 @@ class TopWordsJob:
         self.board.upsert(top, version=version, replace_groups=["window_end"])
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         version = 2 * batch_id
         delta = Wd.sliding_word_counts(Wd.word_tokens(batch, dedupe=False), "received_at", self.size, self.slide)
         self.open.accumulate(delta, ["word_count"], version)
