@@ -26,7 +26,11 @@ def split_fields(col: Column | str, sep: str) -> Column:
     """Split ``col`` at each ``sep`` with trailing empty fields dropped."""
     c = F.col(col) if isinstance(col, str) else col
     q = _quoted(sep)
-    stripped = F.regexp_replace(c, f"(?:{q})+\\z", "")
+    if len(sep) == 1:
+        # Removing a trailing run of one character needs no regular expression.
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{q})+\\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, q, -1)))

@@ -25,12 +25,20 @@ def _split(readings: DataFrame, test_fraction: float, seed: int) -> tuple[DataFr
 
 def fit_level_classifier(train: DataFrame, num_trees: int = 20, max_depth: int = 20,
                          seed: int = 7) -> PipelineModel:
-    """A random forest of pollution level over the weather features.  Deep
-    trees keep node ids cached on the executors instead of re-deriving them."""
+    """A random forest of pollution level over the weather features.
+
+    Deep trees keep node ids cached on the executors instead of re-deriving
+    them, and a larger node-statistics budget lets each pass over the data
+    split more nodes; the training rows are cached for the many passes.
+    """
     forest = RandomForestClassifier(labelCol="label_d", featuresCol="features", numTrees=num_trees,
-                                    maxDepth=max_depth, seed=seed, cacheNodeIds=True)
+                                    maxDepth=max_depth, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    return pipeline.fit(train.withColumn("label_d", F.col("level").cast("double")))
+    rows = train.withColumn("label_d", F.col("level").cast("double")).persist()
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def level_classifier_predictions(readings: DataFrame, num_trees: int = 20, max_depth: int = 20,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import field, split_fields
+from kestrel.functions.text import field
 
 READING_TIME_FORMAT = "yyyy/M/d H:mm[:ss]"
 MIN_FIELDS = 22
@@ -30,8 +30,12 @@ def parse_readings(feed: DataFrame, time_format: str = READING_TIME_FORMAT,
     f = F.col("_f")
     stamp = field(f, TIME_FIELD)
     parts = F.split(stamp, " ", -1)
+    # Spark's split keeps trailing empty fields.  That cannot change the
+    # result: a kept message needs field 21 to parse as a number, so it has
+    # at least 22 fields with or without them.  The plain split is much
+    # cheaper, and the filters below each re-evaluate it.
     parsed = (feed.select("msg_offset", "received_at", F.col("line").alias("value"),
-                          split_fields(F.col("line"), ",").alias("_f"))
+                          F.split(F.col("line"), ",", -1).alias("_f"))
               .where(F.size(f) >= MIN_FIELDS)
               .select("msg_offset", "received_at", "value",
                       field(f, FAN_FIELD).alias("fan_no"),
