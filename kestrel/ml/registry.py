@@ -8,17 +8,16 @@ trained once per application and reused.
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import TypeVar
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-V = TypeVar("V")
-_fitted: dict[tuple[str, str, str], object] = {}
+_fitted: dict[tuple[str, str, str], Any] = {}
 
 
-def fitted(spark: SparkSession, name: str, base_dir: str, fit: Callable[[], V]) -> V:
+def fitted(spark: SparkSession, name: str, base_dir: str, fit: Callable[[], Any]) -> Any:
     """The result of ``fit()`` for (application, name, base_dir), computed once."""
     key = (spark.sparkContext.applicationId, name, base_dir)
     if key not in _fitted:
         _fitted[key] = fit()
-    return _fitted[key]  # type: ignore[return-value]
+    return _fitted[key]

@@ -1,10 +1,13 @@
 """Movie rating rankings and audience breakdowns.
 
-Ratings are the largest table and heavily skewed (one movie and a handful of
-users hold a large share of rows), so every ranking first reduces ratings to
-one row per (user_id, movie_id) with partial aggregation, and viewers to one
-row per user with their multiplicity.  Joins then run on reduced inputs and
-hot keys never reach one task with all of their raw rows.
+Ratings are the largest table and heavily skewed (one movie holds a tenth of
+the rows and a handful of users rate far more than the rest).  Every ranking
+aggregates by movie or user with partial (map-side) aggregation, so only
+per-task partial counts are shuffled, never the raw rows of a hot movie.
+Viewers are first reduced to one row per user with their multiplicity (a
+user listed twice counts twice); the ratings-to-viewers join is then planned
+by Spark from the reduced side's size: broadcast while it is small, a
+shuffle join with adaptive skew splitting for the heavy raters otherwise.
 """
 
 from __future__ import annotations
@@ -33,14 +36,6 @@ def join_ratings_viewers(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
             .select("user_id", "movie_id", "rating", "rated_at", "gender", "age"))
 
 
-def user_movie_counts(ratings: DataFrame) -> DataFrame:
-    """ratings reduced to (user_id, movie_id): rows, non-null ratings, their sum."""
-    return (ratings.groupBy("user_id", "movie_id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count("rating").alias("n_rated"),
-                 F.sum("rating").alias("sum_rating")))
-
-
 def viewer_multiplicity(viewers: DataFrame, *keys: str) -> DataFrame:
     """How many viewers rows each user (and ``keys``) has."""
     return viewers.groupBy("user_id", *keys).agg(F.count(F.lit(1)).alias("mult"))
@@ -63,66 +58,51 @@ def mean_ratings(ratings: DataFrame, min_count: int = 6) -> DataFrame:
             .where(F.col("rating_count") >= min_count))
 
 
-def _mean_from_counts(counts: DataFrame, min_count: int) -> DataFrame:
-    return (counts.groupBy("movie_id")
-            .agg((F.sum("sum_rating") / F.sum("n_rated")).alias("avg_rating"),
-                 F.sum("n_rated").alias("rating_count"))
-            .where(F.col("rating_count") >= min_count))
-
-
 def attach_titles(scores: DataFrame, films: DataFrame) -> DataFrame:
     """Add film titles; movies without a films row drop (before any limit)."""
     return scores.join(films.select("movie_id", "title"), "movie_id", "inner")
 
 
-def top_rated_movies(ratings: DataFrame, films: DataFrame, min_count: int = 6, k: int = 10,
-                     counts: DataFrame | None = None) -> DataFrame:
+def top_rated_movies(ratings: DataFrame, films: DataFrame, min_count: int = 6, k: int = 10) -> DataFrame:
     """The k titled movies with the highest mean rating among those rated
     at least ``min_count`` times."""
-    scores = _mean_from_counts(counts if counts is not None else user_movie_counts(ratings), min_count)
+    scores = mean_ratings(ratings, min_count)
     return (top_k(attach_titles(scores, films), [F.desc("avg_rating"), F.asc("movie_id")], k)
             .select("rank", "movie_id", "title", "avg_rating",
                     F.col("rating_count").cast("bigint").alias("rating_count")))
 
 
-def cohort_movie_counts(counts: DataFrame, cohort: DataFrame) -> DataFrame:
+def cohort_movie_counts(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
     """Rating rows per movie by a cohort; each matching viewers row counts."""
     mult = viewer_multiplicity(cohort)
-    return (counts.join(mult, "user_id", "inner")
+    return (ratings.select("user_id", "movie_id").join(mult, "user_id", "inner")
             .groupBy("movie_id")
-            .agg(F.sum(F.col("n_rows") * F.col("mult")).cast("bigint").alias("rating_count")))
+            .agg(F.sum("mult").cast("bigint").alias("rating_count")))
 
 
 def top_cohort_movies(ratings: DataFrame, viewers: DataFrame, films: DataFrame,
-                      gender: str = "M", age_range: tuple[int, int] = (18, 24), k: int = 10,
-                      counts: DataFrame | None = None) -> DataFrame:
+                      gender: str = "M", age_range: tuple[int, int] = (18, 24), k: int = 10) -> DataFrame:
     """The k titled movies rated most often by one cohort."""
-    counts = counts if counts is not None else user_movie_counts(ratings)
-    per_movie = cohort_movie_counts(counts, filter_cohort(viewers, gender, age_range))
+    per_movie = cohort_movie_counts(ratings, filter_cohort(viewers, gender, age_range))
     return (top_k(attach_titles(per_movie, films), [F.desc("rating_count"), F.asc("movie_id")], k)
             .select("rank", "movie_id", "title", "rating_count"))
 
 
 def top_movies_by_gender(ratings: DataFrame, viewers: DataFrame, films: DataFrame,
-                         k: int = 10, genders: tuple[str, ...] = ("M", "F"),
-                         counts: DataFrame | None = None) -> DataFrame:
+                         k: int = 10, genders: tuple[str, ...] = ("M", "F")) -> DataFrame:
     """The k titled movies rated most often within each gender (exact text)."""
-    counts = counts if counts is not None else user_movie_counts(ratings)
     mult = viewer_multiplicity(viewers.where(F.col("gender").isin(list(genders))), "gender")
-    per_movie = (counts.join(mult, "user_id", "inner")
+    per_movie = (ratings.select("user_id", "movie_id").join(mult, "user_id", "inner")
                  .groupBy("gender", "movie_id")
-                 .agg(F.sum(F.col("n_rows") * F.col("mult")).cast("bigint").alias("rating_count")))
+                 .agg(F.sum("mult").cast("bigint").alias("rating_count")))
     ranked = rank_within(attach_titles(per_movie, films), ["gender"],
                          [F.desc("rating_count"), F.asc("movie_id")], k)
     return ranked.select("gender", "rank", "movie_id", "title", "rating_count")
 
 
-def top_active_raters(ratings: DataFrame, k: int = 10, counts: DataFrame | None = None) -> DataFrame:
+def top_active_raters(ratings: DataFrame, k: int = 10) -> DataFrame:
     """The k users with the most rating rows."""
-    if counts is not None:
-        per_user = counts.groupBy("user_id").agg(F.sum("n_rows").alias("rating_count"))
-    else:
-        per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("rating_count"))
+    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("rating_count"))
     return (top_k(per_user, [F.desc("rating_count"), F.asc("user_id")], k)
             .select("rank", "user_id", F.col("rating_count").cast("bigint").alias("rating_count")))
 
@@ -131,14 +111,13 @@ def movie_rankings(ratings: DataFrame, viewers: DataFrame, films: DataFrame, k:
                    min_count: int = 6) -> DataFrame:
     """All five leaderboards in one table of (ranking, rank, id, title, value).
 
-    The five branches share one reduction of ratings to (user, movie), which
-    Spark computes once and reuses across the union.
+    Each branch scans only the rating columns it needs and shuffles partial
+    aggregates, which is cheaper than sharing one full shuffle of ratings.
     """
-    counts = user_movie_counts(ratings)
-    rated = top_rated_movies(ratings, films, min_count, k, counts=counts)
-    cohort = top_cohort_movies(ratings, viewers, films, k=k, counts=counts)
-    by_gender = top_movies_by_gender(ratings, viewers, films, k=k, counts=counts)
-    active = top_active_raters(ratings, k, counts=counts)
+    rated = top_rated_movies(ratings, films, min_count, k)
+    cohort = top_cohort_movies(ratings, viewers, films, k=k)
+    by_gender = top_movies_by_gender(ratings, viewers, films, k=k)
+    active = top_active_raters(ratings, k)
 
     def shape(df: DataFrame, name: str, id_col: str, value: str, title: str | None = "title") -> DataFrame:
         return df.select(F.lit(name).alias("ranking"), F.col("rank").cast("int").alias("rank"),
