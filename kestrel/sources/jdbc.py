@@ -32,3 +32,13 @@ def append_jdbc(df: DataFrame, url: str, table: str, columns: Sequence[str] | No
     if column_types:
         props["createTableColumnTypes"] = column_types
     out.write.jdbc(url, table, mode="append", properties=props)
+
+
+def enrich_from_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Attach the columns of a relational table to each row of ``df`` (a
+    batch or a stream) by ``keys``; rows without a match drop.  On a stream
+    this is a stream-static join: the table is read once per micro-batch."""
+    static = read_jdbc(df.sparkSession, url, table, properties)
+    return df.join(static, list(keys), "inner")
+
