@@ -129,6 +129,10 @@ def test_traffic_counter_equals_batch(spark, scratch):
     counter.run(stream_log_files(spark, landing))
     assert _rows(counter.table(), ["url", "page_views", "unique_visitors"]) == [
         ("/index.html", 1, 1), ("/view/9", 4, 2)]
+    assert _rows(counter.visitors(), ["url", "visitors"]) == [
+        ("/index.html", ["2001:db8::1"]), ("/view/9", ["192.0.2.1", "192.0.2.2"])]
+    profiles = {r.ip: r.url_counts for r in counter.profiles().collect()}
+    assert profiles == {"192.0.2.1": {"/view/9": 2}, "192.0.2.2": {"/view/9": 2}, "2001:db8::1": {"/index.html": 1}}
 
 
 def test_visit_counter_over_streamed_table_equals_batch(spark, sf, scratch):
