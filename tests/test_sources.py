@@ -12,7 +12,7 @@ from kestrel.sources.files import (read_compressed_lines, read_csv, read_delimit
                                    read_parquet, write_csv, write_parquet)
 
 
-def test_read_delimited_trims_casts_and_checks_arity(spark, scratch):
+def test_read_delimited_trims_casts_and_keeps_arity(spark, scratch):
     path = os.path.join(scratch, "ratings.dat")
     with open(path, "w") as fh:
         fh.write("1::10::5::978300760\n2::11:: 4 ::978302109\n3::12\n4::13::x::1\n")
