@@ -50,14 +50,14 @@ def sliding_top_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_agent_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running user-agent counts over the streamed log lines: final table."""
     table, checkpoint = _dirs(spark, "user_agents")
-    out = SW.run_keyed_counter(spark, stream_table(spark, base_dir, "log_lines"), SW.user_agent_batch_counts,
-                               ["user_agent"], "line_count", table, checkpoint)
+    out = SW.run_keyed_counter(spark, stream_table(spark, base_dir, "log_lines"), SW.user_agent_running_counts,
+                               ["user_agent"], table, checkpoint)
     return out.current().select("user_agent", "line_count")
 
 
 def visit_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running (url, ip) visit counts over the streamed log lines: final table."""
     table, checkpoint = _dirs(spark, "visit_counts")
-    out = SW.run_keyed_counter(spark, stream_table(spark, base_dir, "log_lines"), SW.visit_batch_counts,
-                               ["url", "ip"], "visits", table, checkpoint)
+    out = SW.run_keyed_counter(spark, stream_table(spark, base_dir, "log_lines"), SW.visit_running_counts,
+                               ["url", "ip"], table, checkpoint)
     return out.current().select("url", "ip", "visits")

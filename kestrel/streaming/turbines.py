@@ -1,13 +1,15 @@
 """The turbine monitoring job: stream telemetry, validate, raise overheat
 alerts and store them.
 
-Messages are deduplicated by offset in the stream (state bounded by a
-watermark on arrival time).  Each micro-batch adds its hot-reading counts
-per (turbine, window) to a counts table and upserts the windows that now
-exceed the threshold into the alert store, which gives each new alert the
-next id.  Both writes are tagged with the batch id, so a replayed batch
-changes nothing, and counts are kept for every window, so no reading is lost
-however late it arrives.
+Two stages.  The first drops redelivered messages by offset (state bounded
+by a watermark on arrival time) and appends distinct messages to a folder.
+The second reads that folder as a stream, parses and routes the readings and
+counts hot Normal readings per (turbine, window) in Spark's state store,
+with a watermark on reading time wide enough for the feed's lateness, so no
+reading is lost and window state is dropped once no late reading can reach
+it.  Each micro-batch upserts the windows that now exceed the threshold into
+the alert store, which gives each new alert the next id; the write is tagged
+with the batch id, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import telemetry as T
 from kestrel.operators.ranking import dense_ids
 from kestrel.sources.keyed_table import KeyedTable
-from kestrel.streaming.runner import run_to_end, start_foreach_batch
+from kestrel.streaming.runner import dedupe_stage, run_to_end, start_foreach_batch
 
 ALERT_KEYS = ["fan_no", "call_time"]
 
@@ -43,35 +45,24 @@ def store_alerts(store: KeyedTable, alerts: DataFrame, version: int) -> None:
 
 
 def run_turbine_monitor(spark: SparkSession, feed: DataFrame, store_path: str, checkpoint: str,
-                        dedupe_delay: str = "1 hour", size: str = "30 seconds", slide: str = "5 seconds",
-                        threshold: float = 25.0, min_count: int = 6, available_now: bool = True) -> KeyedTable:
+                        dedupe_delay: str = "1 hour", lateness: str = "1 hour", size: str = "30 seconds",
+                        slide: str = "5 seconds", threshold: float = 25.0, min_count: int = 6,
+                        available_now: bool = True) -> KeyedTable:
     """Run the monitor over a stream of (msg_offset, received_at, line)."""
-    msgs = feed.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["msg_offset"])
+    messages = f"{store_path}_messages"
+    dedupe_stage(feed, "msg_offset", "received_at", dedupe_delay, messages, f"{checkpoint}/dedupe", available_now)
+    distinct = spark.readStream.schema(feed.schema).parquet(messages)
+    routed = T.route_status(T.parse_readings(distinct, dedupe=False)).withWatermark("ts", lateness)
+    alerts = T.overheat_alerts(routed, "ts", threshold, min_count, size, slide)
     store = KeyedTable(spark, store_path, ALERT_KEYS)
-    counts = KeyedTable(spark, f"{store_path}_window_counts", ["fan_no", "window_start", "window_end"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        routed = T.route_status(T.parse_readings(batch, dedupe=False))
-        hot = routed.where((F.col("status") == "Normal") & (F.col("temp") > threshold) & ~F.isnan("temp"))
-        delta = (hot.groupBy("fan_no", F.window("ts", size, slide).alias("w"))
-                 .agg(F.count(F.lit(1)).alias("call_count"))
-                 .select("fan_no", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "call_count"))
-        delta = delta.persist()
-        counts.accumulate(delta, ["call_count"], batch_id)
-        # Also after a replay: the counts of this batch are committed, the alerts may not be.
-        touched = delta.select("fan_no", "window_start", "window_end")
-        now = counts.current().join(touched, ["fan_no", "window_start", "window_end"], "left_semi")
-        alerts = (now.where(F.col("call_count") >= min_count)
-                  .select("fan_no", F.col("window_end").alias("call_time"), "call_count")).persist()
-        store_alerts(store, alerts, batch_id)
-        alerts.unpersist()
-        delta.unpersist()
+        store_alerts(store, batch, batch_id)
 
-    query = start_foreach_batch(msgs, handle, checkpoint, output_mode="append", available_now=available_now,
-                                name=None)
+    query = start_foreach_batch(alerts, handle, f"{checkpoint}/alerts", output_mode="update",
+                                available_now=available_now)
     if available_now:
         run_to_end(query)
     return store

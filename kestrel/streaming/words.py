@@ -2,8 +2,8 @@
 top-words leaderboard.
 
 Redelivered messages are dropped in the stream by offset (state bounded by a
-watermark on arrival time).  Counts are added to keyed tables per
-micro-batch, tagged with the batch id so a replay changes nothing.
+watermark on arrival time).  Results are written per micro-batch, tagged
+with the batch id so a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import words as Wd
-from kestrel.sources.keyed_table import KeyedTable
-from kestrel.streaming.runner import run_to_end, start_foreach_batch
+from kestrel.sources.keyed_table import ChangeLog, KeyedTable
+from kestrel.streaming.runner import dedupe_stage, run_to_end, start_foreach_batch
 
 WINDOW_KEYS = ["window_start", "window_end", "word"]
 
@@ -23,17 +23,29 @@ def _deduped(feed: DataFrame, delay: str) -> DataFrame:
 
 
 def run_word_counter(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str,
-                     dedupe_delay: str = "10 minutes", available_now: bool = True) -> KeyedTable:
-    """All-time tokens per word, upserted as absolute totals keyed by word."""
-    table = KeyedTable(spark, table_path, ["word"])
+                     dedupe_delay: str = "10 minutes", available_now: bool = True,
+                     compact_every: int = 50) -> ChangeLog:
+    """All-time tokens per word, published as absolute totals keyed by word.
+
+    Redelivered messages are dropped in a first stage; the second stage
+    counts tokens per word in Spark's state store and appends the words whose
+    totals changed to a change log (compacted every ``compact_every``
+    batches).
+    """
+    messages = f"{table_path}_messages"
+    dedupe_stage(feed, "msg_offset", "received_at", dedupe_delay, messages, f"{checkpoint}/dedupe", available_now)
+    distinct = spark.readStream.schema(feed.schema).parquet(messages)
+    totals = Wd.running_word_counts(Wd.word_tokens(distinct, dedupe=False))
+    table = ChangeLog(spark, table_path, ["word"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        delta = Wd.running_word_counts(Wd.word_tokens(batch, dedupe=False))
-        table.accumulate(delta, ["word_count"], batch_id)
+        table.append(batch, 2 * batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            table.compact(2 * batch_id + 1)
 
-    query = start_foreach_batch(_deduped(feed, dedupe_delay), handle, checkpoint, "append", available_now)
+    query = start_foreach_batch(totals, handle, f"{checkpoint}/counts", "update", available_now)
     if available_now:
         run_to_end(query)
     return table

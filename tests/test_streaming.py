@@ -15,7 +15,7 @@ from kestrel.sources.keyed_table import KeyedTable
 from kestrel.sources.streams import stream_log_files
 from kestrel.sources.tables import load_table, stream_table
 from kestrel.streaming.turbines import run_turbine_monitor
-from kestrel.streaming.weblogs import TrafficCounter, run_keyed_counter, run_log_file_stream, visit_batch_counts
+from kestrel.streaming.weblogs import TrafficCounter, run_keyed_counter, run_log_file_stream, visit_running_counts
 from kestrel.streaming.words import TopWordsJob, run_word_counter
 
 
@@ -139,7 +139,20 @@ def test_visit_counter_over_streamed_table_equals_batch(spark, sf, scratch):
     base = sf("odd")
     for step in _land_in_parts(spark, base, "log_lines", scratch, "line_no", parts=2):
         step()
-        table = run_keyed_counter(spark, stream_table(spark, scratch, "log_lines"), visit_batch_counts,
-                                  ["url", "ip"], "visits", os.path.join(scratch, "v"), os.path.join(scratch, "cp"))
+        table = run_keyed_counter(spark, stream_table(spark, scratch, "log_lines"), visit_running_counts,
+                                  ["url", "ip"], os.path.join(scratch, "v"), os.path.join(scratch, "cp"),
+                                  compact_every=2)
     cols = ["url", "ip", "visits"]
     assert _rows(table.current(), cols) == _rows(weblogs.visit_counts(spark, base), cols)
+
+
+def test_change_log_newest_row_wins_and_compaction_keeps_it(spark, scratch):
+    from kestrel.sources.keyed_table import ChangeLog
+    log = ChangeLog(spark, os.path.join(scratch, "log"), ["word"])
+    schema = "word string, word_count bigint"
+    assert log.append(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    assert log.append(spark.createDataFrame([("a", 3)], schema), 2)
+    assert not log.append(spark.createDataFrame([("a", 99)], schema), 2)
+    log.compact(3)
+    log.append(spark.createDataFrame([("c", 5)], schema), 4)
+    assert _rows(log.current(), ["word", "word_count"]) == [("a", 3), ("b", 1), ("c", 5)]
