@@ -84,7 +84,12 @@ def distinct_urls_per_visitor(visits: DataFrame) -> DataFrame:
 
 def visitor_profiles(visits: DataFrame) -> DataFrame:
     """Per ip, a map of url -> visits over all input."""
-    per_pair = visit_counts(visits)
+    return profiles_from_counts(visit_counts(visits))
+
+
+def profiles_from_counts(per_pair: DataFrame) -> DataFrame:
+    """Per ip, a map of url -> visits from (url, ip, visits) counts, such as
+    the table of a running visit counter."""
     return (per_pair.groupBy("ip")
             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("url", "visits"))))
                  .alias("url_counts")))

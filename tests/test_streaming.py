@@ -10,6 +10,7 @@ import time
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.weblogs import profiles_from_counts
 from kestrel.plans import turbines, weblogs, words
 from kestrel.sources.keyed_table import KeyedTable
 from kestrel.sources.streams import stream_log_files
@@ -124,14 +125,16 @@ def test_traffic_counter_equals_batch(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _write(os.path.join(landing, "a/web-1.log"), [LINE_A, LINE_B, LINE_A, "short line"])
     counter = TrafficCounter(spark, os.path.join(scratch, "traffic"), os.path.join(scratch, "cp"))
-    counter.run(stream_log_files(spark, landing))
+    counter.run(stream_log_files(spark, landing), stream_log_files(spark, landing))
     _write(os.path.join(landing, "a/web-2.log"), [LINE_C, LINE_B])
-    counter.run(stream_log_files(spark, landing))
+    counter.run(stream_log_files(spark, landing), stream_log_files(spark, landing))
     assert _rows(counter.table(), ["url", "page_views", "unique_visitors"]) == [
         ("/index.html", 1, 1), ("/view/9", 4, 2)]
     assert _rows(counter.visitors(), ["url", "visitors"]) == [
         ("/index.html", ["2001:db8::1"]), ("/view/9", ["192.0.2.1", "192.0.2.2"])]
-    profiles = {r.ip: r.url_counts for r in counter.profiles().collect()}
+    visits = run_keyed_counter(spark, stream_log_files(spark, landing), visit_running_counts, ["url", "ip"],
+                               os.path.join(scratch, "pairs"), os.path.join(scratch, "cp_pairs"))
+    profiles = {r.ip: r.url_counts for r in profiles_from_counts(visits.current()).collect()}
     assert profiles == {"192.0.2.1": {"/view/9": 2}, "192.0.2.2": {"/view/9": 2}, "2001:db8::1": {"/index.html": 1}}
 
 
