@@ -55,11 +55,14 @@ class TopWordsJob:
     """Five most frequent words per sliding window, kept in a table keyed by
     (window_end, rank).
 
-    Counts of open windows are accumulated per batch.  A window is ranked
-    once the newest event time has moved ``lateness`` past its end, and its
-    counts then leave the open table; ``finish()`` ranks the windows still
-    open when the input has ended.  Each ranked window replaces all of its
-    rows, so no stale ranks survive.
+    Counts of open windows are accumulated per batch in a small table (only
+    windows within ``lateness`` of the newest event time stay open).  A
+    window is ranked once the newest event time has moved ``lateness`` past
+    its end; its ranks are appended to the board, a change log keyed by
+    (window_end, rank), and its counts leave the open table.  Later readings
+    for it are behind the dedupe watermark and dropped, so every window is
+    ranked exactly once and no stale ranks exist.  ``finish()`` ranks the
+    windows still open when the input has ended.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, checkpoint: str, size: str = "10 seconds",
@@ -68,12 +71,11 @@ class TopWordsJob:
         self.checkpoint = checkpoint
         self.size, self.slide, self.k = size, slide, k
         self.lateness_seconds = lateness_seconds
-        self.board = KeyedTable(spark, table_path, ["window_end", "rank"])
+        self.board = ChangeLog(spark, table_path, ["window_end", "rank"])
         self.open = KeyedTable(spark, f"{table_path}_open_windows", WINDOW_KEYS)
 
     def _rank(self, counts: DataFrame, version: int) -> None:
-        top = Wd.top_words(counts, self.k)
-        self.board.upsert(top, version=version, replace_groups=["window_end"])
+        self.board.append(Wd.top_words(counts, self.k), version)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
