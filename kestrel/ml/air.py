@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.pollution import pollution_label
+from kestrel.ml.data import spread
 from kestrel.ml.splits import random_split_flag
 from kestrel.operators.air_quality import FEATURE_COLUMNS, complete_rows, feature_rows
 
@@ -34,7 +35,7 @@ def fit_level_classifier(train: DataFrame, num_trees: int = 20, max_depth: int =
     forest = RandomForestClassifier(labelCol="label_d", featuresCol="features", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    rows = train.withColumn("label_d", F.col("level").cast("double")).persist()
+    rows = spread(train.withColumn("label_d", F.col("level").cast("double"))).persist()
     try:
         return pipeline.fit(rows)
     finally:
@@ -58,7 +59,7 @@ def fit_pm_regressor(train: DataFrame, num_trees: int = 20, max_depth: int = 5,
     forest = RandomForestRegressor(labelCol="pm", featuresCol="features", numTrees=num_trees,
                                    maxDepth=max_depth, seed=seed)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    return pipeline.fit(train)
+    return pipeline.fit(spread(train))
 
 
 def pm_regressor_predictions(readings: DataFrame, num_trees: int = 20, max_depth: int = 5,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import lower_ascii_whitespace_tokens, remove_words
+from kestrel.ml.data import spread
 from kestrel.ml.splits import random_split_flag
 from kestrel.operators.postings import DEFAULT_STOP_WORDS, NUM_BUCKETS
 
@@ -33,7 +34,7 @@ def fit_category_model(train: DataFrame, num_trees: int = 15, seed: int = 11,
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, seed=seed)
-    return Pipeline(stages=[indexer, tf, idf, forest]).fit(train)
+    return Pipeline(stages=[indexer, tf, idf, forest]).fit(spread(train))
 
 
 def category_predictions(posts: DataFrame, num_trees: int = 15, test_fraction: float = 0.3,
