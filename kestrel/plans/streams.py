@@ -21,21 +21,26 @@ def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
+def _final(spark: SparkSession, table, schema: str) -> DataFrame:
+    """The table's content, or no rows of ``schema`` when nothing was written."""
+    current = table.current()
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return current.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
+
+
 def turbine_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monitoring job over the turbine feed: final alert store."""
     table, checkpoint = _dirs(spark, "turbine_monitor")
     store = ST.run_turbine_monitor(spark, stream_table(spark, base_dir, "turbine_feed"), table, checkpoint)
-    current = store.current()
-    if current is None:
-        return spark.createDataFrame([], "id INT, fan_no STRING, call_time TIMESTAMP, call_count BIGINT")
-    return current.select("id", "fan_no", "call_time", "call_count")
+    return _final(spark, store, "id INT, fan_no STRING, call_time TIMESTAMP, call_count BIGINT")
 
 
 def running_word_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The all-time word counter over the word feed: final table."""
     table, checkpoint = _dirs(spark, "word_counter")
     counter = SWd.run_word_counter(spark, stream_table(spark, base_dir, "word_feed"), table, checkpoint)
-    return counter.current().select("word", "word_count")
+    return _final(spark, counter, "word STRING, word_count BIGINT")
 
 
 def sliding_top_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def sliding_top_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     job = SWd.TopWordsJob(spark, table, checkpoint)
     job.run(stream_table(spark, base_dir, "word_feed"))
     job.finish()
-    return job.board.current().select("window_end", "rank", "word", "word_count")
+    return _final(spark, job.board, "window_end TIMESTAMP, rank INT, word STRING, word_count BIGINT")
 
 
 def user_agent_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def user_agent_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, checkpoint = _dirs(spark, "user_agents")
     out = SW.run_keyed_counter(spark, stream_table(spark, base_dir, "log_lines"), SW.user_agent_running_counts,
                                ["user_agent"], table, checkpoint)
-    return out.current().select("user_agent", "line_count")
+    return _final(spark, out, "user_agent STRING, line_count BIGINT")
 
 
 def visit_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,4 +65,4 @@ def visit_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, checkpoint = _dirs(spark, "visit_counts")
     out = SW.run_keyed_counter(spark, stream_table(spark, base_dir, "log_lines"), SW.visit_running_counts,
                                ["url", "ip"], table, checkpoint)
-    return out.current().select("url", "ip", "visits")
+    return _final(spark, out, "url STRING, ip STRING, visits BIGINT")
