@@ -90,3 +90,13 @@ def alerts_to_json(alerts: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss")
     """One compact JSON object per alert: id, fan_no, call_time, call_count."""
     obj = F.struct("id", "fan_no", F.date_format("call_time", time_format).alias("call_time"), "call_count")
     return alerts.select(F.to_json(obj).alias("json"))
+
+
+def status_summary(routed: DataFrame) -> DataFrame:
+    """Readings per turbine by status, with the share that was abnormal."""
+    abnormal = (F.col("status") == "Abnormal").cast("long")
+    return (routed.groupBy("fan_no")
+            .agg(F.count(F.lit(1)).alias("readings"), F.sum(abnormal).alias("abnormal"))
+            .select("fan_no", "readings", (F.col("readings") - F.col("abnormal")).alias("normal"), "abnormal",
+                    (F.col("abnormal") / F.col("readings")).alias("abnormal_share")))
+

@@ -156,3 +156,19 @@ TURBINE_MONITOR_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY call_time, fan_no) AS INTEGER) AS id, fan_no, call_time, call_count
 FROM ({OVERHEAT_ALERTS_SQL})
 """
+
+
+def turbine_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings per turbine, how many were Normal and Abnormal, and the
+    abnormal share: which turbines report out-of-range wind or power."""
+    return T.status_summary(_routed(spark, base_dir))
+
+
+TURBINE_STATUS_SUMMARY_SQL = f"""
+SELECT fan_no, CAST(count(*) AS BIGINT) AS readings,
+       CAST(sum(CASE WHEN status = 'Normal' THEN 1 ELSE 0 END) AS BIGINT) AS normal,
+       CAST(sum(CASE WHEN status = 'Abnormal' THEN 1 ELSE 0 END) AS BIGINT) AS abnormal,
+       sum(CASE WHEN status = 'Abnormal' THEN 1 ELSE 0 END) / count(*) AS abnormal_share
+FROM ({ROUTE_TURBINE_STATUS_SQL}) GROUP BY fan_no
+"""
+

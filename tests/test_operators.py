@@ -183,3 +183,16 @@ def test_dense_ids_follow_the_order(spark):
     df = spark.createDataFrame(rows, "t int, k string")
     got = [r.id for r in dense_ids(df, ["t", "k"], F.floor(F.col("t") / 7), "id").orderBy("t", "k", "id").collect()]
     assert got == list(range(1, 501))
+
+
+def test_alias_conflicts_report(spark):
+    aliases = spark.createDataFrame([(1, 3), (1, 2), (1, 3), (4, 5), (6, None), (6, 7)],
+                                    "alias_id long, canonical_id long")
+    assert _rows(A.alias_conflicts(aliases)) == [(1, [2, 3], 2)]
+
+
+def test_turbine_status_summary(spark):
+    routed = spark.createDataFrame([("WT1", "Normal"), ("WT1", "Abnormal"), ("WT1", "Normal"), ("WT2", "Normal")],
+                                   "fan_no string, status string")
+    got = _rows(T.status_summary(routed))
+    assert got == [("WT1", 3, 2, 1, 1 / 3), ("WT2", 1, 1, 0, 0.0)]
