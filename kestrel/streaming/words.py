@@ -12,16 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import words as Wd
-from kestrel.sources.keyed_table import ChangeLog, KeyedTable
+from kestrel.sources.keyed_table import ChangeLog
 from kestrel.streaming.runner import dedupe_stage, run_to_end, start_foreach_batch
 
-WINDOW_KEYS = ["window_start", "window_end", "word"]
-
-
-def _deduped(feed: DataFrame, delay: str) -> DataFrame:
-    return feed.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["msg_offset"])
-
-
 def run_word_counter(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str,
                      dedupe_delay: str = "10 minutes", available_now: bool = True,
                      compact_every: int = 50) -> ChangeLog:
@@ -52,61 +45,61 @@ def run_word_counter(spark: SparkSession, feed: DataFrame, table_path: str, chec
 
 
 class TopWordsJob:
-    """Five most frequent words per sliding window, kept in a table keyed by
+    """Five most frequent words per sliding window, kept in a board keyed by
     (window_end, rank).
 
-    Counts of open windows are accumulated per batch in a small table (only
-    windows within ``lateness`` of the newest event time stay open).  A
-    window is ranked once the newest event time has moved ``lateness`` past
-    its end; its ranks are appended to the board, a change log keyed by
-    (window_end, rank), and its counts leave the open table.  Later readings
-    for it are behind the dedupe watermark and dropped, so every window is
-    ranked exactly once and no stale ranks exist.  ``finish()`` ranks the
-    windows still open when the input has ended.
+    Redelivered messages are dropped in a first stage.  The second stage
+    counts words per window in Spark's state store in append mode: a window
+    is emitted once, with all its words, when the watermark (newest arrival
+    time less ``lateness``) passes its end, so only complete windows are
+    ranked and each is ranked exactly once; its ranks are appended to the
+    board, a change log.  ``finish()`` ranks the windows still open when the
+    input has ended, from the distinct messages of the last ``size`` seconds.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, checkpoint: str, size: str = "10 seconds",
-                 slide: str = "3 seconds", k: int = 5, lateness_seconds: int = 600):
+                 slide: str = "3 seconds", k: int = 5, lateness: str = "10 minutes",
+                 dedupe_delay: str = "10 minutes"):
         self.spark = spark
         self.checkpoint = checkpoint
         self.size, self.slide, self.k = size, slide, k
-        self.lateness_seconds = lateness_seconds
+        self.lateness, self.dedupe_delay = lateness, dedupe_delay
+        self.messages = f"{table_path}_messages"
         self.board = ChangeLog(spark, table_path, ["window_end", "rank"])
-        self.open = KeyedTable(spark, f"{table_path}_open_windows", WINDOW_KEYS)
-
-    def _rank(self, counts: DataFrame, version: int) -> None:
-        self.board.append(Wd.top_words(counts, self.k), version)
+        self._schema = None
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        version = 2 * batch_id
-        delta = Wd.sliding_word_counts(Wd.word_tokens(batch, dedupe=False), "received_at", self.size, self.slide)
-        self.open.accumulate(delta, ["word_count"], version)
-        opened = self.open.current()
-        newest = opened.agg(F.max("window_start")).first()[0]
-        if newest is None:
-            return
-        cutoff = F.lit(newest) - F.expr(f"INTERVAL {self.lateness_seconds} SECONDS")
-        done = opened.where(F.col("window_end") <= cutoff)
-        if not self.board.is_committed(version):
-            self._rank(done, version)
-        self.open.replace(opened.where(F.col("window_end") > cutoff), version + 1)
-
-    def run(self, feed: DataFrame, available_now: bool = True, dedupe_delay: str = "10 minutes") -> None:
-        query = start_foreach_batch(_deduped(feed, dedupe_delay), self._handle, self.checkpoint, "append",
-                                    available_now)
+        self.board.append(Wd.top_words(batch, self.k), 2 * batch_id)
+
+    def run(self, feed: DataFrame, available_now: bool = True) -> None:
+        self._schema = feed.schema
+        dedupe_stage(feed, "msg_offset", "received_at", self.dedupe_delay, self.messages,
+                     f"{self.checkpoint}/dedupe", available_now)
+        distinct = self.spark.readStream.schema(feed.schema).parquet(self.messages)
+        tokens = Wd.word_tokens(distinct, dedupe=False).withWatermark("received_at", self.lateness)
+        counts = Wd.sliding_word_counts(tokens, "received_at", self.size, self.slide)
+        query = start_foreach_batch(counts, self._handle, f"{self.checkpoint}/windows", "append", available_now)
         if available_now:
             run_to_end(query)
 
     def finish(self) -> None:
-        """Rank every window still open: the input has ended."""
-        opened = self.open.current()
-        if opened is None:
-            return
-        latest = max(self.open.latest_version() or 0, self.board.latest_version() or 0)
-        self._rank(opened, latest + 1)
-        self.open.replace(opened.limit(0), latest + 1)
+        """Rank the windows still open: the input has ended.  Windows up to
+        the newest ranked one were all emitted, so the tail is every window
+        ending after it."""
+        board = self.board.current()
+        last_end = board.agg(F.max("window_end")).first()[0] if board is not None else None
+        messages = self.spark.read.schema(self._schema).parquet(self.messages) if self._schema else \
+            self.spark.read.parquet(self.messages)
+        if last_end is not None:
+            size_seconds = int(self.size.split()[0])
+            messages = messages.where(F.col("received_at") > F.lit(last_end) - F.expr(f"INTERVAL {size_seconds} SECONDS"))
+        counts = Wd.sliding_word_counts(Wd.word_tokens(messages, dedupe=False), "received_at", self.size, self.slide)
+        if last_end is not None:
+            counts = counts.where(F.col("window_end") > F.lit(last_end))
+        version = (self.board.latest_version() or 0) + 1
+        self.board.append(Wd.top_words(counts, self.k), version)
 
     def leaderboard(self) -> DataFrame:
         """The current leaderboard: the top words of the newest ranked window."""
