@@ -125,9 +125,9 @@ def test_traffic_counter_equals_batch(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _write(os.path.join(landing, "a/web-1.log"), [LINE_A, LINE_B, LINE_A, "short line"])
     counter = TrafficCounter(spark, os.path.join(scratch, "traffic"), os.path.join(scratch, "cp"))
-    counter.run(stream_log_files(spark, landing), stream_log_files(spark, landing))
+    counter.run(lambda: stream_log_files(spark, landing))
     _write(os.path.join(landing, "a/web-2.log"), [LINE_C, LINE_B])
-    counter.run(stream_log_files(spark, landing), stream_log_files(spark, landing))
+    counter.run(lambda: stream_log_files(spark, landing))
     assert _rows(counter.table(), ["url", "page_views", "unique_visitors"]) == [
         ("/index.html", 1, 1), ("/view/9", 4, 2)]
     assert _rows(counter.visitors(), ["url", "visitors"]) == [
