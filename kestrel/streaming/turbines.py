@@ -57,8 +57,6 @@ def run_turbine_monitor(spark: SparkSession, feed: DataFrame, store_path: str, c
     store = KeyedTable(spark, store_path, ALERT_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         store_alerts(store, batch, batch_id)
 
     query = start_foreach_batch(alerts, handle, f"{checkpoint}/alerts", output_mode="update",

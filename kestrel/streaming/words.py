@@ -32,8 +32,6 @@ def run_word_counter(spark: SparkSession, feed: DataFrame, table_path: str, chec
     table = ChangeLog(spark, table_path, ["word"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         table.append(batch, 2 * batch_id)
         if batch_id % compact_every == compact_every - 1:
             table.compact(2 * batch_id + 1)
@@ -69,8 +67,6 @@ class TopWordsJob:
         self._schema = None
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         self.board.append(Wd.top_words(batch, self.k), 2 * batch_id)
 
     def run(self, feed: DataFrame, available_now: bool = True) -> None:
