@@ -19,8 +19,12 @@ def word_tokens(feed: DataFrame, text_col: str = "sentence", dedupe: bool = True
 
 
 def sliding_word_counts(tokens: DataFrame, ts_col: str = "received_at", size: str = "10 seconds",
-                        slide: str = "3 seconds") -> DataFrame:
-    """Tokens per word and epoch-aligned sliding window ``[start, end)``."""
+                        slide: str = "3 seconds", watermark: str | None = None) -> DataFrame:
+    """Tokens per word and epoch-aligned sliding window ``[start, end)``.
+    On a stream, ``watermark`` bounds how late a token may arrive and lets
+    closed windows leave the state store."""
+    if watermark is not None:
+        tokens = tokens.withWatermark(ts_col, watermark)
     return (tokens.groupBy(F.window(ts_col, size, slide).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("word_count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -74,8 +74,8 @@ class TopWordsJob:
         dedupe_stage(feed, "msg_offset", "received_at", self.dedupe_delay, self.messages,
                      f"{self.checkpoint}/dedupe", available_now)
         distinct = self.spark.readStream.schema(feed.schema).parquet(self.messages)
-        tokens = Wd.word_tokens(distinct, dedupe=False).withWatermark("received_at", self.lateness)
-        counts = Wd.sliding_word_counts(tokens, "received_at", self.size, self.slide)
+        tokens = Wd.word_tokens(distinct, dedupe=False)
+        counts = Wd.sliding_word_counts(tokens, "received_at", self.size, self.slide, watermark=self.lateness)
         query = start_foreach_batch(counts, self._handle, f"{self.checkpoint}/windows", "append", available_now)
         if available_now:
             run_to_end(query)
