@@ -3,7 +3,7 @@ and the category classifier."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.ml.evaluation import classification_error
@@ -94,16 +94,23 @@ def posting_term_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def posting_idf(spark: SparkSession, base_dir: str, num_buckets: int = P.NUM_BUCKETS) -> DataFrame:
-    """Document frequency and IDF weight ln((n + 1) / (df + 1)) of every bucket."""
+    """Document frequency and IDF weight ln((n + 1) / (df + 1)) of every bucket.
+
+    Each document also counts once under a marker bucket, so the number of
+    documents comes out of the same aggregation; a window over the
+    ``num_buckets + 1`` rows hands it to every bucket.
+    """
     docs = _posts(spark, base_dir).where(F.col("dscr").isNotNull())
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n"))
-    df_per_bucket = _term_rows(spark, base_dir).groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
-    buckets = spark.range(num_buckets).select(F.col("id").cast("int").alias("bucket"))
-    # n_docs is a single row.
-    with_df = (buckets.join(df_per_bucket, "bucket", "left").join(F.broadcast(n_docs), how="inner")
-               .select("bucket", F.coalesce("doc_freq", F.lit(0)).cast("bigint").alias("doc_freq"), "n"))
-    return with_df.select("bucket", "doc_freq",
-                          F.log((F.col("n") + 1) / (F.col("doc_freq") + 1)).alias("idf"))
+    marker = F.lit(-1)
+    hits = _term_rows(spark, base_dir).select("bucket").unionByName(docs.select(marker.alias("bucket")))
+    counts = hits.groupBy("bucket").agg(F.count(F.lit(1)).alias("doc_freq"))
+    buckets = spark.range(-1, num_buckets).select(F.col("id").cast("int").alias("bucket"))
+    n_docs = F.max(F.when(F.col("bucket") == marker, F.col("doc_freq"))).over(Window.partitionBy())
+    table = (buckets.join(counts, "bucket", "left")
+             .select("bucket", F.coalesce("doc_freq", F.lit(0)).cast("bigint").alias("doc_freq"))
+             .withColumn("n", F.coalesce(n_docs, F.lit(0))))
+    return (table.where(F.col("bucket") >= 0)
+            .select("bucket", "doc_freq", F.log((F.col("n") + 1) / (F.col("doc_freq") + 1)).alias("idf")))
 
 
 def category_index(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -125,3 +125,17 @@ def test_grid_search_marks_one_best(spark, sf):
     assert len(out) == 2 and sum(r.is_best for r in out) == 1
     best = max(out, key=lambda r: (r.mean_auc, -r.max_depth))
     assert best.is_best
+
+
+def test_posting_idf_matches_spark_ml_idf(spark, sf):
+    from pyspark.ml.feature import IDF
+
+    from kestrel.operators.postings import filtered_tokens
+    base = sf("odd")
+    docs = postings._posts(spark, base).where(F.col("dscr").isNotNull())
+    model = IDF(inputCol="tf", outputCol="w").fit(hashed_term_counts(filtered_tokens(docs)))
+    got = {r.bucket: (r.doc_freq, r.idf) for r in postings.posting_idf(spark, base).collect()}
+    assert len(got) == 1000
+    for b in range(1000):
+        assert got[b][0] == model.docFreq[b]
+        assert abs(got[b][1] - model.idf[b]) < 1e-12
