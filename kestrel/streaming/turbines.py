@@ -47,13 +47,17 @@ def store_alerts(store: KeyedTable, alerts: DataFrame, version: int) -> None:
 def run_turbine_monitor(spark: SparkSession, feed: DataFrame, store_path: str, checkpoint: str,
                         dedupe_delay: str = "1 hour", lateness: str = "1 hour", size: str = "30 seconds",
                         slide: str = "5 seconds", threshold: float = 25.0, min_count: int = 6,
-                        available_now: bool = True) -> KeyedTable:
-    """Run the monitor over a stream of (msg_offset, received_at, line)."""
+                        available_now: bool = True, time_col: str = "ts") -> KeyedTable:
+    """Run the monitor over a stream of (msg_offset, received_at, line).
+
+    Windows follow the reading time ``ts`` by default; ``time_col=
+    "received_at"`` places them on arrival time instead.
+    """
     messages = f"{store_path}_messages"
     dedupe_stage(feed, "msg_offset", "received_at", dedupe_delay, messages, f"{checkpoint}/dedupe", available_now)
     distinct = spark.readStream.schema(feed.schema).parquet(messages)
-    routed = T.route_status(T.parse_readings(distinct, dedupe=False)).withWatermark("ts", lateness)
-    alerts = T.overheat_alerts(routed, "ts", threshold, min_count, size, slide)
+    routed = T.route_status(T.parse_readings(distinct, dedupe=False)).withWatermark(time_col, lateness)
+    alerts = T.overheat_alerts(routed, time_col, threshold, min_count, size, slide)
     store = KeyedTable(spark, store_path, ALERT_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

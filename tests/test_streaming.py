@@ -159,3 +159,14 @@ def test_change_log_newest_row_wins_and_compaction_keeps_it(spark, scratch):
     log.compact(3)
     log.append(spark.createDataFrame([("c", 5)], schema), 4)
     assert _rows(log.current(), ["word", "word_count"]) == [("a", 3), ("b", 1), ("c", 5)]
+
+
+def test_turbine_monitor_on_arrival_time_equals_batch(spark, sf, scratch):
+    base = sf("sf0.01")
+    for step in _land_in_parts(spark, base, "turbine_feed", scratch, "received_at", parts=2):
+        step()
+        store = run_turbine_monitor(spark, stream_table(spark, scratch, "turbine_feed"), os.path.join(scratch, "a"),
+                                    os.path.join(scratch, "cp"), time_col="received_at")
+    cols = ["fan_no", "call_time", "call_count"]
+    assert _rows(store.current(), cols) == _rows(turbines.overheat_alerts_by_arrival(spark, base), cols)
+
