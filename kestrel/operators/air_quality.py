@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.pollution import pollution_label, pollution_level
+from kestrel.operators.ranking import category_index
 
 FEATURE_COLUMNS = ["month", "day", "hour", "DEWP", "TEMP", "PRES", "cbwd_idx", "Iws", "Is", "Ir"]
 
@@ -20,15 +21,6 @@ def complete_rows(readings: DataFrame) -> DataFrame:
     return readings.na.drop(how="any")
 
 
-def category_index(df: DataFrame, col: str) -> DataFrame:
-    """(value, row_count, idx): idx 0 for the most frequent non-null value,
-    then 1, 2, ...; equal counts ordered by value.  One row per distinct
-    value, so the final numbering handles a small table."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
-    order = Window.orderBy(F.desc("row_count"), F.asc(col))
-    return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
-
-
 def feature_rows(complete: DataFrame) -> DataFrame:
     """Complete rows with the wind direction index and the pollution level."""
     idx = category_index(complete, "cbwd").select("cbwd", F.col("idx").alias("cbwd_idx"))

@@ -8,6 +8,7 @@ from kestrel.ml import air as M
 from kestrel.ml.evaluation import classification_error, regression_rmse
 from kestrel.ml.registry import fitted
 from kestrel.operators import air_quality as A
+from kestrel.operators.ranking import category_index
 from kestrel.sources.tables import load_table
 
 
@@ -49,7 +50,7 @@ AIR_COMPLETE_ROWS_SQL = _COMPLETE_SQL
 
 def wind_direction_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wind directions indexed by descending frequency."""
-    return A.category_index(_readings(spark, base_dir), "cbwd")
+    return category_index(_readings(spark, base_dir), "cbwd")
 
 
 WIND_DIRECTION_INDEX_SQL = """

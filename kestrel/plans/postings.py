@@ -10,7 +10,7 @@ from kestrel.ml.evaluation import classification_error
 from kestrel.ml.postings import category_predictions, fit_category_model, labelled_rows
 from kestrel.ml.registry import fitted
 from kestrel.operators import postings as P
-from kestrel.operators.air_quality import category_index as _category_index
+from kestrel.operators.ranking import category_index as _category_index
 from kestrel.sources.tables import load_table
 
 
