@@ -196,3 +196,14 @@ def test_turbine_status_summary(spark):
                                    "fan_no string, status string")
     got = _rows(T.status_summary(routed))
     assert got == [("WT1", 3, 2, 1, 1 / 3), ("WT2", 1, 1, 0, 0.0)]
+
+
+def test_approx_visitors_against_exact_counts_on_the_tables(spark, sf):
+    from kestrel.plans import weblogs
+    base = sf("sf0.1")
+    exact = {r.url: r.unique_visitors for r in weblogs.unique_visitors_per_url(spark, base).collect()}
+    approx = {r.url: r.est_unique_visitors for r in weblogs.approx_unique_visitors_per_url(spark, base).collect()}
+    assert set(exact) == set(approx)
+    close = sum(1 for u, n in exact.items() if abs(approx[u] - n) <= 0.05 * n)
+    assert close >= 0.95 * len(exact)
+    assert all(approx[u] == n for u, n in exact.items() if n <= 1)
