@@ -14,7 +14,7 @@ members are compared with one of them, not with each other, so that a large
 group of copies costs one comparison per copy.  Where members are still in
 different groups after that, they are compared with four more members, and
 last with all members of other groups.  These pairs must first pass an odd
-sketch: the parity of the number of shingles in each of 2048 hash buckets.
+sketch: the parity of the number of shingles in each of 512 hash buckets.
 Two sketches never differ in more buckets than the sets differ in shingles,
 so a pair that is left out here cannot be similar enough.  All links are confirmed on the full sets.
 """
@@ -33,7 +33,7 @@ from kestrel.llm.storage import stored
 from kestrel.llm.words import _random_words, distinct_sets, mix, pieces, shingles, word_hashes
 
 
-SKETCH_BITS = 2048
+SKETCH_BITS = 512
 
 
 def _sets(column, words: int):
@@ -105,7 +105,7 @@ def _confirmed(batches, words: int, percent: int):
 
 def _may_link(percent: int):
     """Whether the sketches leave room for the similarity asked for."""
-    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"t{i}"))) for i in range(SKETCH_BITS // 64)), F.lit(0))
     return (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("n_other"))
 
 
@@ -114,7 +114,7 @@ def _divided(shared: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFram
     member = shared.select("key", "node").join(groups, "node", "left").select(
         "key", "node", F.coalesce("component", "node").alias("component"))
     mixed = member.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d").select("key")
-    return member.join(mixed, "key").join(nodes.select("node", "n_shingles", "sketch"), "node")
+    return member.join(mixed, "key").join(nodes.select("node", "n_shingles", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_BITS // 64)]), "node")
 
 
 def _some_members(member: DataFrame, count: int = 4) -> DataFrame:
@@ -151,7 +151,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, c
         member = stored(_divided(shared, connected_components(links), nodes), "divided")
         other = member if everyone else member.join(_some_members(member), ["key", "node"])
         other = other.select("key", F.col("node").alias("b"), F.col("component").alias("theirs"),
-                             F.col("sketch").alias("other"), F.col("n_shingles").alias("n_other"))
+                             F.col("n_shingles").alias("n_other"), *[F.col(f"s{i}").alias(f"t{i}") for i in range(SKETCH_BITS // 64)])
         more = member.join(other, "key").where("component < theirs" if everyone else "component != theirs").where(_may_link(percent)).select(
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
         more = stored(more.join(tried, ["a", "b"], "left_anti"), "pairs")
