@@ -4,8 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.llm.language_id import identify_languages
 from kestrel.llm.near_dedup import near_duplicate_classes
+from kestrel.llm.quality import score_quality
 from kestrel.sources.tables import load_table
 
 
@@ -13,3 +16,28 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document, on pairs of words at a
     similarity of 0.8."""
     return near_duplicate_classes(load_table(spark, base_dir, "documents"), words=2, percent=80)
+
+
+def _held_out():
+    """One document in five is never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled texts that a quality model may learn from."""
+    marked = labels.select("doc_id", F.col("quality").alias("label")).where(F.col("label").isNotNull() & ~_held_out())
+    return documents.select("doc_id", "text").join(marked, "doc_id")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document."""
+    documents = load_table(spark, base_dir, "documents")
+    scored = score_quality(documents, quality_labels(documents, load_table(spark, base_dir, "labels")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    documents = load_table(spark, base_dir, "documents")
+    labelled = documents.select("doc_id", "text", F.col("lang").alias("label")).where(~_held_out())
+    return identify_languages(documents, labelled).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
