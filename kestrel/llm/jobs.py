@@ -7,10 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.language_id import identify_languages
+from kestrel.llm.mixing import mixing_rates
 from kestrel.llm.near_dedup import near_duplicate_classes
+from kestrel.llm.neighbours import nearest_neighbours
+from kestrel.llm.packing import pack_sequences
 from kestrel.llm.quality import score_quality
+from kestrel.llm.suffix_dedup import remove_repeats
+from kestrel.llm.url_rules import apply_url_rules
 from kestrel.sources.tables import load_table
 
+#: Share of the tokens that each language should have in training.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document, on pairs of words at a
@@ -41,3 +56,32 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = load_table(spark, base_dir, "documents")
     labelled = documents.select("doc_id", "text", F.col("lang").alias("label")).where(~_held_out())
     return identify_languages(documents, labelled).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_mixing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often to use each document so that the languages get their
+    intended shares of the tokens."""
+    documents = load_table(spark, base_dir, "documents")
+    return mixing_rates(documents, documents.select("doc_id", "text", F.col("lang").alias("label")), LANGUAGE_WEIGHTS)
+
+
+def document_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document goes in training sequences of 512 to 4096 tokens."""
+    return pack_sequences(load_table(spark, base_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    embeddings = load_table(spark, base_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages the url rules allow and block."""
+    return apply_url_rules(load_table(spark, base_dir, "pages"), spark.createDataFrame(URL_RULES, "verdict string, host string, path string"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    cut = remove_repeats(load_table(spark, base_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
