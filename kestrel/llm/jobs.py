@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.fingerprints import compare_with_edits
+from kestrel.llm.html_text import extract_main_text
 from kestrel.llm.language_id import identify_languages
 from kestrel.llm.mixing import mixing_rates
 from kestrel.llm.near_dedup import near_duplicate_classes
@@ -85,3 +87,14 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the passages of earlier ones."""
     cut = remove_repeats(load_table(spark, base_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(load_table(spark, base_dir, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike
+    the document is to that version and to the next document."""
+    return compare_with_edits(load_table(spark, base_dir, "documents")).drop("changed")
