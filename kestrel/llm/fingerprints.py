@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.storage import stored
 
-WIDTH, CELLS, ROUNDS = 8, 24, 7
+ROUNDS = 7
+NO_ID = -(1 << 63)
 
 
 def _let(value: str, name: str, body: str) -> str:
@@ -27,27 +28,29 @@ def _let(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _in_cell(digest: str, cell: str) -> str:
-    return f"(pmod(shiftright({digest}, 20 * cast({cell} div {WIDTH} as int)), {WIDTH}) = {cell} % {WIDTH})"
-
-
-def table_sql(digests: str) -> str:
-    cell = "named_struct('n', size(f), 'k', aggregate(f, 0L, (s, d) -> s ^ d), 'c', aggregate(f, 0L, (s, d) -> s ^ xxhash64(d)))"
-    return f"transform(sequence(0, {CELLS - 1}), i -> {_let(f'filter({digests}, d -> {_in_cell("d", "i")})', 'f', cell)})"
+def table_sql(digests: str, bits: str = "0, 20, 40") -> str:
+    """Rows of eight cells, by default three: a row takes three bits of a digest from bit s
+    on, and cell v holds those that read v.  n, k and c are the number, the
+    exclusive or, and that of the check values."""
+    cell = ("if(size(f) = 0, named_struct('n', 0, 'k', 0L, 'c', 0L, 's', s, 'v', v), named_struct('n', size(f), "
+            "'k', if(size(f) = 1, f[0], aggregate(f, 0L, (t, d) -> t ^ d)), "
+            "'c', if(size(f) = 1, xxhash64(f[0]), aggregate(f, 0L, (t, d) -> t ^ xxhash64(d))), 's', s, 'v', v))")
+    return (f"flatten(transform(array({bits}), s -> transform(array(0L, 1L, 2L, 3L, 4L, 5L, 6L, 7L), v -> "
+            + _let(f"filter({digests}, d -> (shiftright(d, s) & 7L) = v)", "f", cell) + ")))")
 
 
 def _minus(a: str, b: str) -> str:
-    return f"zip_with({a}, {b}, (x, y) -> named_struct('n', x.n - y.n, 'k', x.k ^ y.k, 'c', x.c ^ y.c))"
+    return f"zip_with({a}, {b}, (x, y) -> named_struct('n', x.n - y.n, 'k', x.k ^ y.k, 'c', x.c ^ y.c, 's', x.s, 'v', x.v))"
 
 
 def _peel(cells: str) -> str:
     """The digests (k) and their side (n is 1 or -1) in a difference of two
     tables, or null if it cannot be taken apart."""
     single = "array_distinct(transform(filter(t.cells, x -> abs(x.n) = 1 and x.c = xxhash64(x.k)), x -> named_struct('n', x.n, 'k', x.k)))"
-    taken = _let(f"filter(single, p -> {_in_cell('p.k', 'i')})", "p",
+    taken = _let("filter(single, p -> (shiftright(p.k, x.s) & 7L) = x.v)", "p",
                  "if(size(p) = 0, x, named_struct('n', x.n - aggregate(p, 0, (s, q) -> s + q.n), 'k', x.k ^ aggregate(p, 0L, (s, q) -> s ^ q.k), "
-                 "'c', x.c ^ aggregate(p, 0L, (s, q) -> s ^ xxhash64(q.k))))")
-    step = _let(single, "single", "if(size(single) = 0, t, named_struct('cells', transform(t.cells, (x, i) -> " + taken + "), 'found', concat(t.found, single)))")
+                 "'c', x.c ^ aggregate(p, 0L, (s, q) -> s ^ xxhash64(q.k)), 's', x.s, 'v', x.v))")
+    step = _let(single, "single", "if(size(single) = 0, t, named_struct('cells', transform(t.cells, x -> " + taken + "), 'found', concat(t.found, single)))")
     start = f"named_struct('cells', {cells}, 'found', cast(array() as array<struct<n:int,k:bigint>>))"
     return _let(f"aggregate(sequence(1, {ROUNDS}), {start}, (t, r) -> {step})", "t",
                 "if(exists(t.cells, x -> x.n != 0 or x.k != 0L), null, t.found)")
@@ -55,16 +58,19 @@ def _peel(cells: str) -> str:
 
 def difference_sql(a: str, b: str, table_a: str, table_b: str) -> str:
     """The digests that only one of two documents has, from their tables; on
-    failure from more and more tables over the digests themselves."""
-    def larger(load: int, seed: int) -> str:
-        def part(x):
-            return table_sql(f"filter({x}, e -> pmod(xxhash64(e, {seed}), n) = p)")
-        each = f"transform(sequence(0, n - 1), p -> {_peel(_minus(part(a), part(b)))})"
-        return _let(f"cast(ceil((size({a}) + size({b}) + 1) / {load}) as int)", "n",
-                    _let(each, "parts", "if(exists(parts, x -> x is null), null, flatten(parts))"))
-    plain = (f"concat(transform(array_except({a}, {b}), x -> named_struct('n', 1, 'k', x)), "
-             f"transform(array_except({b}, {a}), x -> named_struct('n', -1, 'k', x)))")
-    return f"coalesce({_peel(_minus(table_a, table_b))}, {larger(8, 1)}, {larger(3, 2)}, {plain})"
+    failure from as many tables as the digests need, and where one of these
+    fails, from one of twice its size."""
+    def part(x):
+        return f"filter({x}, e -> pmod(xxhash64(e), n) = p)"
+
+    plain = ("concat(transform(array_except(u.a, u.b), x -> named_struct('n', 1, 'k', x)), "
+             "transform(array_except(u.b, u.a), x -> named_struct('n', -1, 'k', x)))")
+    more = "5, 15, 25, 35, 45, 55"
+    each = (f"coalesce({_peel(_minus(table_sql('u.a'), table_sql('u.b')))}, "
+            f"{_peel(_minus(table_sql('u.a', more), table_sql('u.b', more)))}, {plain})")
+    each = f"transform(sequence(0, n - 1), p -> {_let(f"named_struct('a', {part(a)}, 'b', {part(b)})", 'u', each)})"
+    larger = _let(f"cast(ceil((size({a}) + size({b}) + 1) / 10) as int)", "n", f"flatten({each})")
+    return f"coalesce({_peel(_minus(table_a, table_b))}, {larger})"
 
 
 def digests(text: Column) -> Column:
@@ -111,15 +117,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited text and with the next document), and ``changed`` (the differing
     digests ``k``, with ``n`` 1 for those of the text and -1 for those of the
     edited text).  A null text counts as empty.  Of rows that share a doc_id,
-    the alphabetically first text stands for the next document; a row without
+    the one with the alphabetically first beginning stands for the next document; a row without
     doc_id is followed by an empty document.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    lengths = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("n"))
-    links = next_ids(docs.select("doc_id")).join(lengths, "doc_id").select(F.col("doc_id").alias("before"), F.col("next_id").alias("doc_id"), F.expr("n div 4").alias("take"))
-    heads = docs.groupBy("doc_id").agg(F.min("text").alias("text")).join(links, "doc_id").select(
-        F.col("before").alias("doc_id"), F.expr("left(text, cast(take as int))").alias("head"), digests(F.col("text")).alias("following"))
-    rows = docs.join(heads, "doc_id", "left").withColumn("n_chars", F.length("text").cast("long"))
+    # a key that is never null lets both joins below share one shuffle of the texts
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    lengths = docs.where(F.col("key") != NO_ID).groupBy("key").agg(F.max(F.length("text")).alias("n"))
+    links = next_ids(lengths.select(F.col("key").alias("doc_id"))).join(lengths.withColumnRenamed("key", "doc_id"), "doc_id").select(
+        F.col("doc_id").alias("before"), F.col("next_id").alias("key"), F.expr("n div 4").alias("take"))
+    heads = docs.join(links, "key").select(F.col("before").alias("key"), F.struct(
+        F.expr("left(text, cast(take as int))").alias("head"), digests(F.col("text")).alias("following")).alias("next"))
+    heads = heads.groupBy("key").agg(F.min("next").alias("next")).select("key", "next.head", "next.following")
+    rows = docs.join(heads, "key", "left").withColumn("n_chars", F.length("text").cast("long")).withColumn(
+        "doc_id", F.when(F.col("key") != NO_ID, F.col("key")))
     rows = rows.withColumn("edited", F.expr("concat(left(text, cast(n_chars - n_chars div 4 as int)), left(coalesce(head, ''), cast(n_chars div 4 as int)))"))
     rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), digests(F.col("text")).alias("a"),
                        digests(F.col("edited")).alias("e"), F.coalesce("following", F.expr("cast(array() as array<bigint>)")).alias("f"))
