@@ -48,8 +48,7 @@ def sliding_top_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, checkpoint = _dirs(spark, "top_words")
     job = SWd.TopWordsJob(spark, table, checkpoint)
     job.run(stream_table(spark, base_dir, "word_feed"))
-    job.finish()
-    return _final(spark, job.board, "window_end TIMESTAMP, rank INT, word STRING, word_count BIGINT")
+    return job.results().select("window_end", "rank", "word", "word_count")
 
 
 def user_agent_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from kestrel.operators import telemetry as T
 from kestrel.operators.ranking import dense_ids
 from kestrel.session import new_work_dir
 from kestrel.sources.files import read_parquet, write_parquet
-from kestrel.sources.keyed_table import KeyedTable
+from kestrel.sources.keyed_table import ChangeLog
 from kestrel.sources.tables import load_table
 
 
@@ -93,7 +93,7 @@ OVERHEAT_ALERTS_BY_ARRIVAL_SQL = _alerts_sql("received_at")
 
 
 def _numbered_alerts(alerts: DataFrame) -> DataFrame:
-    return dense_ids(alerts, ["call_time", "fan_no"], F.date_trunc("hour", "call_time"), "id")
+    return dense_ids(alerts, ["call_time", "fan_no"], F.col("call_time"), "id")
 
 
 def alert_listing_json(spark: SparkSession, base_dir: str, store_dir: str | None = None,
@@ -133,14 +133,15 @@ def archive_telemetry_by_status(spark: SparkSession, base_dir: str,
                                 archive_dir: str | None = None) -> DataFrame:
     """Raw readings archived by row key, Normal and Abnormal apart.
 
-    The latest reading (largest offset) per key is upserted into a keyed
-    table partitioned by status, so a rerun leaves one row per key.
+    The latest reading (largest offset) per key is appended to a keyed table
+    partitioned by status.  A rerun leaves one row per key, and a reading with
+    a smaller offset than the stored one never replaces it.
     """
     routed = _routed(spark, base_dir)
     latest = T.latest_per_key(routed.select("key", "msg_offset", "fan_no", "status", "temp", "value"))
     target = archive_dir or os.path.join(new_work_dir(spark, "telemetry_archive"), "archive")
-    archive = KeyedTable(spark, target, keys=["key"], partition_by=["status"])
-    archive.upsert(latest, order_by="msg_offset")
+    archive = ChangeLog(spark, target, ["key"], order_by="msg_offset", partition_by=["status"])
+    archive.append(latest)
     return archive.current().select("key", "fan_no", "status", "temp", "value")
 
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Every job writes its results through ``foreachBatch`` into a
-``KeyedTable`` tagged with the micro-batch id, so a batch replayed after a
+``ChangeLog`` tagged with the micro-batch id, so a batch replayed after a
 failure is skipped, and keeps its progress in a checkpoint folder so a
 restarted job resumes without double counting.
 """

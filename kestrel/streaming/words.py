@@ -51,8 +51,8 @@ class TopWordsJob:
     is emitted once, with all its words, when the watermark (newest arrival
     time less ``lateness``) passes its end, so only complete windows are
     ranked and each is ranked exactly once; its ranks are appended to the
-    board, a change log.  ``finish()`` ranks the windows still open when the
-    input has ended, from the distinct messages of the last ``size`` seconds.
+    board, a change log.  ``results()`` adds the windows that are still open,
+    ranked from the distinct messages received so far.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, checkpoint: str, size: str = "10 seconds",
@@ -80,25 +80,27 @@ class TopWordsJob:
         if available_now:
             run_to_end(query)
 
-    def finish(self) -> None:
-        """Rank the windows still open: the input has ended.  Windows up to
-        the newest ranked one were all emitted, so the tail is every window
-        ending after it."""
+    def results(self) -> DataFrame:
+        """The top words of every window so far.
+
+        Complete windows come from the board.  Those still open (every window
+        that ends after the newest ranked one) are ranked from the messages
+        received up to now; they are not stored, so a later run completes them.
+        """
         board = self.board.current()
         last_end = board.agg(F.max("window_end")).first()[0] if board is not None else None
-        messages = self.spark.read.schema(self._schema).parquet(self.messages) if self._schema else \
-            self.spark.read.parquet(self.messages)
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        messages = reader.parquet(self.messages)
         if last_end is not None:
-            size_seconds = int(self.size.split()[0])
-            messages = messages.where(F.col("received_at") > F.lit(last_end) - F.expr(f"INTERVAL {size_seconds} SECONDS"))
+            messages = messages.where(F.col("received_at") > F.lit(last_end) - F.expr(f"INTERVAL {self.size}"))
         counts = Wd.sliding_word_counts(Wd.word_tokens(messages, dedupe=False), "received_at", self.size, self.slide)
-        if last_end is not None:
-            counts = counts.where(F.col("window_end") > F.lit(last_end))
-        version = (self.board.latest_version() or 0) + 1
-        self.board.append(Wd.top_words(counts, self.k), version)
+        if last_end is None:
+            return Wd.top_words(counts, self.k)
+        still_open = Wd.top_words(counts.where(F.col("window_end") > F.lit(last_end)), self.k)
+        return board.unionByName(still_open.select(board.columns))
 
     def leaderboard(self) -> DataFrame:
-        """The current leaderboard: the top words of the newest ranked window."""
-        board = self.board.current()
-        newest = board.agg(F.max("window_end").alias("window_end"))
-        return board.join(newest, "window_end", "left_semi").select("rank", "word", "word_count")
+        """The current leaderboard: the top words of the newest window."""
+        ranked = self.results()
+        newest = ranked.agg(F.max("window_end").alias("window_end"))
+        return ranked.join(newest, "window_end", "left_semi").select("rank", "word", "word_count")

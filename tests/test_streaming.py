@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.weblogs import profiles_from_counts
 from kestrel.plans import turbines, weblogs, words
-from kestrel.sources.keyed_table import KeyedTable
+from kestrel.sources.keyed_table import ChangeLog
 from kestrel.sources.streams import stream_log_files
 from kestrel.sources.tables import load_table, stream_table
 from kestrel.streaming.turbines import run_turbine_monitor
@@ -60,24 +60,24 @@ def test_word_counter_and_top_words_equal_batch(spark, sf, scratch):
         counter = run_word_counter(spark, stream_table(spark, scratch, "word_feed"), counter_path,
                                    os.path.join(scratch, "cp_counts"))
         job.run(stream_table(spark, scratch, "word_feed"))
-    job.finish()
     assert _rows(counter.current(), ["word", "word_count"]) == _rows(
         words.running_word_counts(spark, base), ["word", "word_count"])
     cols = ["window_end", "rank", "word", "word_count"]
-    assert _rows(job.board.current(), cols) == _rows(words.sliding_top_words(spark, base), cols)
+    assert _rows(job.results(), cols) == _rows(words.sliding_top_words(spark, base), cols)
     assert _rows(job.leaderboard(), cols[1:]) == _rows(words.top_words_leaderboard(spark, base), cols[1:])
 
 
-def test_replayed_batch_leaves_table_unchanged(spark, scratch):
-    table = KeyedTable(spark, os.path.join(scratch, "t"), ["word"])
-    delta = spark.createDataFrame([("a", 2), ("b", 1)], "word string, word_count bigint")
-    assert table.accumulate(delta, ["word_count"], 0)
-    assert not table.accumulate(delta, ["word_count"], 0)
-    table.accumulate(delta, ["word_count"], 1)
-    assert _rows(table.current(), ["word", "word_count"]) == [("a", 4), ("b", 2)]
-    table.upsert(spark.createDataFrame([("a", 9)], "word string, word_count bigint"), version=2)
-    table.upsert(spark.createDataFrame([("a", 9)], "word string, word_count bigint"), version=2)
-    assert _rows(table.current(), ["word", "word_count"]) == [("a", 9), ("b", 2)]
+def test_reading_the_leaderboard_between_arrivals_changes_nothing(spark, sf, scratch):
+    """Windows still open when the board is read are completed by later runs."""
+    base = sf("sf0.001")
+    job = TopWordsJob(spark, os.path.join(scratch, "board"), os.path.join(scratch, "cp"), lateness="10 seconds")
+    for step in _land_in_parts(spark, base, "word_feed", scratch, "received_at", parts=5):
+        step()
+        job.run(stream_table(spark, scratch, "word_feed"))
+        assert job.leaderboard().count() and job.results().count()
+    cols = ["window_end", "rank", "word", "word_count"]
+    assert job.board.current() is not None
+    assert _rows(job.results(), cols) == _rows(words.sliding_top_words(spark, base), cols)
 
 
 def _write(path, lines):
@@ -150,7 +150,6 @@ def test_visit_counter_over_streamed_table_equals_batch(spark, sf, scratch):
 
 
 def test_change_log_newest_row_wins_and_compaction_keeps_it(spark, scratch):
-    from kestrel.sources.keyed_table import ChangeLog
     log = ChangeLog(spark, os.path.join(scratch, "log"), ["word"])
     schema = "word string, word_count bigint"
     assert log.append(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
