@@ -35,7 +35,7 @@ def fit_level_classifier(train: DataFrame, num_trees: int = 20, max_depth: int =
     forest = RandomForestClassifier(labelCol="label_d", featuresCol="features", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    rows = spread(train.withColumn("label_d", F.col("level").cast("double"))).persist()
+    rows = spread(train.withColumn("label_d", F.col("level").cast("double")), "row_no").persist()
     try:
         return pipeline.fit(rows)
     finally:
@@ -59,7 +59,11 @@ def fit_pm_regressor(train: DataFrame, num_trees: int = 20, max_depth: int = 5,
     forest = RandomForestRegressor(labelCol="pm", featuresCol="features", numTrees=num_trees,
                                    maxDepth=max_depth, seed=seed)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    return pipeline.fit(spread(train))
+    rows = spread(train, "row_no").persist()
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def pm_regressor_predictions(readings: DataFrame, num_trees: int = 20, max_depth: int = 5,

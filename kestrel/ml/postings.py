@@ -34,7 +34,11 @@ def fit_category_model(train: DataFrame, num_trees: int = 15, seed: int = 11,
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, seed=seed)
-    return Pipeline(stages=[indexer, tf, idf, forest]).fit(spread(train))
+    rows = spread(train, "post_id").persist()
+    try:
+        return Pipeline(stages=[indexer, tf, idf, forest]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def category_predictions(posts: DataFrame, num_trees: int = 15, test_fraction: float = 0.3,

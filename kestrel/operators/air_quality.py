@@ -9,6 +9,8 @@ from kestrel.functions.pollution import pollution_label, pollution_level
 from kestrel.operators.ranking import category_index
 
 FEATURE_COLUMNS = ["month", "day", "hour", "DEWP", "TEMP", "PRES", "cbwd_idx", "Iws", "Is", "Ir"]
+#: Largest wind direction index that is sent to every task.
+MAX_DIRECTIONS = 1000
 
 
 def with_levels(readings: DataFrame, pm_col: str = "pm") -> DataFrame:
@@ -22,8 +24,15 @@ def complete_rows(readings: DataFrame) -> DataFrame:
 
 
 def feature_rows(complete: DataFrame) -> DataFrame:
-    """Complete rows with the wind direction index and the pollution level."""
+    """Complete rows with the wind direction index and the pollution level.
+
+    The index has one row per direction.  Up to ``MAX_DIRECTIONS`` rows it is
+    sent to the readings; a larger one is joined by shuffle.
+    """
     idx = category_index(complete, "cbwd").select("cbwd", F.col("idx").alias("cbwd_idx"))
+    known = idx.limit(MAX_DIRECTIONS + 1).collect()
+    if len(known) <= MAX_DIRECTIONS:
+        idx = F.broadcast(complete.sparkSession.createDataFrame(known, idx.schema))
     return with_levels(complete.join(idx, "cbwd", "inner"))
 
 

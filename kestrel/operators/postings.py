@@ -39,21 +39,23 @@ def filter_keywords(posts: DataFrame, cols: Sequence[str] = ("slry", "title", "e
     return posts.where(cond)
 
 
-def rank_salaries(posts: DataFrame, label: str = BIG_DATA_LABEL, missing_label: str = NO_PAY_LABEL) -> DataFrame:
+def rank_salaries(posts: DataFrame, label: str = BIG_DATA_LABEL, missing_label: str = NO_PAY_LABEL,
+                  ids_per_bucket: int = 100_000) -> DataFrame:
     """All rows ranked by annual pay, descending, then post_id; unparsable pay
     shows as 0.0 with ``missing_label``.
 
-    Ranks are numbered per pay band (a range of the pay value) and offset by
-    the size of the bands above, so no single task sorts the whole table.
+    Ranks are numbered per pay value and range of ``ids_per_bucket`` post_ids
+    and offset by the size of the buckets above, so no task sorts the whole
+    table or all postings of one pay, such as those without any.
     """
     scored = (with_annual_salary(posts)
               .select("post_id",
                       F.coalesce(F.col("annual_salary"), F.lit(0.0)).alias("annual_salary"),
                       F.when(F.col("annual_salary").isNull(), F.lit(missing_label))
                       .otherwise(F.lit(label)).alias("label")))
-    # Bands are whole units of pay in descending order; a negative key sorts first.
-    band = -F.floor(F.col("annual_salary"))
-    ranked = dense_ids(scored, [F.desc("annual_salary"), F.asc("post_id")], band, "rank")
+    # The highest pay comes first, so buckets are ordered by its negative.
+    bucket = F.struct((-F.col("annual_salary")).alias("pay"), F.floor(F.col("post_id") / ids_per_bucket).alias("ids"))
+    ranked = dense_ids(scored, [F.desc("annual_salary"), F.asc("post_id")], bucket, "rank")
     return ranked.select("rank", "post_id", "annual_salary", "label")
 
 

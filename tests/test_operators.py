@@ -207,3 +207,25 @@ def test_approx_visitors_against_exact_counts_on_the_tables(spark, sf):
     close = sum(1 for u, n in exact.items() if abs(approx[u] - n) <= 0.05 * n)
     assert close >= 0.95 * len(exact)
     assert all(approx[u] == n for u, n in exact.items() if n <= 1)
+
+
+def test_postings_without_pay_are_ranked_in_many_buckets(spark):
+    from kestrel.operators.postings import rank_salaries
+    rows = [(i, None if i % 9 else "10-20万/年") for i in range(200, 0, -1)] + [(7, None)]
+    ranked = rank_salaries(spark.createDataFrame(rows, "post_id long, slry string"), ids_per_bucket=10)
+    got = [(r.post_id, r.annual_salary) for r in ranked.orderBy("rank").collect()]
+    assert got == sorted(got, key=lambda r: (-r[1], r[0])) and len(got) == 201
+    assert sorted(r.rank for r in ranked.collect()) == list(range(1, 202))
+
+
+def test_wind_index_reaches_the_readings_without_a_shuffle(spark, sf):
+    from kestrel.operators.air_quality import complete_rows, feature_rows
+    from kestrel.sources.tables import load_table
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = feature_rows(complete_rows(load_table(spark, sf("sf0.001"), "air_readings")))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
