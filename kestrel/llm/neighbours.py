@@ -140,7 +140,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     queries = usable(queries)
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block").applyInArrow(
+    # a stated number of partitions, so that small blocks are not merged into one task
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).repartition(blocks, "block").groupBy("block").applyInArrow(
         _probed, "size long, block long, query_ids binary, queries binary, probes binary")
     index = usable(vectors).mapInArrow(_indexed, "size long, ids binary, vectors binary, buckets binary")
     met = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(asked, ["size", "block"])
