@@ -145,10 +145,10 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, c
     ends = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     shared = stored(keyed.join(ends.select("key", "low"), "key"), "buckets")
     star = stored(shared.where("node > low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    links = stored(_confirm(star, docs, words, percent), "confirmed")
+    groups = connected_components(_confirm(star, docs, words, percent))
     tried = star
     for everyone in (False, True):
-        member = stored(_divided(shared, connected_components(links), nodes), "divided")
+        member = stored(_divided(shared, groups, nodes), "divided")
         other = member if everyone else member.join(_some_members(member), ["key", "node"])
         other = other.select("key", F.col("node").alias("b"), F.col("component").alias("theirs"),
                              F.col("n_shingles").alias("n_other"), *[F.col(f"s{i}").alias(f"t{i}") for i in range(SKETCH_BITS // 64)])
@@ -156,8 +156,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, c
             F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
         more = stored(more.join(tried, ["a", "b"], "left_anti"), "pairs")
         tried = tried.unionByName(more)
-        links = stored(links.unionByName(_confirm(more, docs, words, percent)), "confirmed")
-    groups = connected_components(links)
+        # the groups found so far stand for the links that made them
+        known = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        groups = connected_components(known.unionByName(_confirm(more, docs, words, percent)))
     classes = first.join(groups, first["node"] == groups["node"], "left").select(
         "set_name", F.coalesce("component", first["node"]).alias("component"))
     return sets.drop("keys", "sketch").join(classes, "set_name", "left").select(
