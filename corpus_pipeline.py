@@ -1,7 +1,11 @@
 """The document pipeline that prepares a training set.
 
 Each stage takes (spark, docs, sf_dir) and works on all documents that the one
-before it kept; every stage but the last returns the columns of ``documents``.
+before it kept; every stage but the last returns the columns of ``documents``
+and leaves any further columns as they are.  Rows without a doc_id go, since no
+result could name them.  Rows that share a doc_id are one document: after the
+near-duplicate stage one of them is left.  Null and empty texts pass the first
+two stages like others and go when repeated passages are cut.
 """
 
 from __future__ import annotations
@@ -28,22 +32,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
     classes = near_duplicate_classes(docs, words=5, percent=80)
-    return docs.join(classes.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = stored(classes.where("kept and doc_id is not null").groupBy("doc_id").count(), "kept")
+    single = docs.join(kept.where("count = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(repeated).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop what is left empty."""
     cut = remove_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
     texts = cut.withColumn("n_chars", F.length("text").cast("long"))
-    rest = docs.drop("text", "n_chars").join(texts.where("trim(text) != ''"), "doc_id")
+    rest = docs.drop("text", "n_chars").dropDuplicates(["doc_id"]).join(texts.where("trim(text) != ''"), "doc_id")
     return rest.select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the languages get their shares."""
     labelled = docs.select("doc_id", "text", F.col("lang").alias("label"))
-    uses = mixing_rates(docs, labelled, LANGUAGE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
-    return docs.join(uses, "doc_id").withColumn("use", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    rates = mixing_rates(docs, labelled, LANGUAGE_WEIGHTS).where("copies > 0").dropDuplicates(["doc_id"])
+    uses = rates.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc_id")
+    return docs.join(uses, "doc_id").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ A document belongs to each domain in part: a classifier learned from a
 labelled table gives its domain probabilities.  The expected tokens of domain
 k are then the sum over documents of rate * tokens * probability of k.  The
 rates start at one and follow projected gradient steps on the squared distance
-of these sums from their targets, clipped at zero.  A step is the same few
-numbers for all documents, so each pass over the documents returns only one
-sum per domain, and nothing is stored per document between passes.
+of these sums from their targets, clipped at zero.  A small price on leaving
+one keeps the rates bounded where a target is out of reach, because a domain
+has hardly any documents or the texts do not tell the domains apart.  All steps
+together are the same few numbers for all documents, so each pass over the
+documents returns only one sum per domain, and nothing is stored per document
+between passes.
 """
 
 from __future__ import annotations
@@ -31,11 +34,8 @@ def _posteriors(batches, weights):
                               names=["doc_id", "n_tokens", "domains"])
 
 
-def _rates(domains: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    rate = np.ones(len(domains))
-    for step in steps:
-        rate = np.maximum(rate - domains @ step, 0.0)
-    return rate
+def _rates(domains: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return np.maximum(1.0 - domains @ steps, 0.0)
 
 
 def _matrix(batch, size: int) -> np.ndarray:
@@ -60,7 +60,7 @@ def _with_rates(batches, steps, size):
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], total_tokens: float | None = None,
-                 train_rows: int = 4000, tolerance: float = 1e-3, passes: int = 30) -> DataFrame:
+                 train_rows: int = 4000, tolerance: float = 1e-3, passes: int = 30, price: float = 1e-3) -> DataFrame:
     """How often each of ``docs`` (doc_id, text) should be used.
 
     ``labelled`` (doc_id, text, label) shows the domains; at most
@@ -71,6 +71,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     names), ``rate`` (expected number of uses, 0 or more) and ``copies``
     (``rate`` rounded up or down by a hash of doc_id, so that sums are kept).
     Null and empty texts have no tokens and keep a rate like any other.
+    ``price`` weighs departures from a rate of one against missed targets; no
+    rate exceeds 1 plus about 1 / ``price`` times the largest missing share.
     """
     names = sorted(targets)
     size = len(names)
@@ -80,7 +82,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         "n_tokens", count_tokens(F.col("text"))).mapInArrow(partial(_posteriors, weights=weights), "doc_id long, n_tokens long, domains array<double>"),
         "domains")
     share = np.array([targets[name] for name in names], float)
-    steps: list[np.ndarray] = []
+    steps = np.zeros(size)
     for _ in range(passes):
         found = known.mapInArrow(partial(_sums, steps=steps, size=size), "place long, value double").groupBy("place").agg(F.sum("value")).collect()
         sums = np.zeros(size + size * size)
@@ -89,11 +91,12 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
         have, slope = sums[:size], sums[size:].reshape(size, size)
         if total_tokens is None:
             total_tokens = have.sum()
-        gap = have - share / share.sum() * total_tokens
+        scale = price * max(total_tokens, 1)
+        gap = have - share / share.sum() * total_tokens - scale * steps
         if np.abs(gap).max() <= tolerance * max(total_tokens, 1):
             break
         # the gradient, scaled by the inverse of the curvature between domains
-        steps.append(np.linalg.lstsq(slope + np.eye(size) * slope.trace() * 1e-9, gap, rcond=None)[0])
+        steps = steps + np.linalg.solve(slope + np.eye(size) * scale, gap)
     rated = known.mapInArrow(partial(_with_rates, steps=steps, size=size), "doc_id long, n_tokens long, domains array<double>, rate double")
     chance = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), F.lit(17)), F.lit(1 << 30)) / (1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
