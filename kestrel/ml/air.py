@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.pollution import pollution_label
-from kestrel.ml.data import spread
+from kestrel.ml.data import PARTITIONS, training_rows
 from kestrel.ml.splits import random_split_flag
 from kestrel.operators.air_quality import FEATURE_COLUMNS, complete_rows, feature_rows
 
@@ -25,7 +25,7 @@ def _split(readings: DataFrame, test_fraction: float, seed: int) -> tuple[DataFr
 
 
 def fit_level_classifier(train: DataFrame, num_trees: int = 20, max_depth: int = 20,
-                         seed: int = 7) -> PipelineModel:
+                         seed: int = 7, partitions: int = PARTITIONS) -> PipelineModel:
     """A random forest of pollution level over the weather features.
 
     Deep trees keep node ids cached on the executors instead of re-deriving
@@ -35,7 +35,7 @@ def fit_level_classifier(train: DataFrame, num_trees: int = 20, max_depth: int =
     forest = RandomForestClassifier(labelCol="label_d", featuresCol="features", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    rows = spread(train.withColumn("label_d", F.col("level").cast("double"))).persist()
+    rows = training_rows(train.withColumn("label_d", F.col("level").cast("double")), "row_no", partitions).persist()
     try:
         return pipeline.fit(rows)
     finally:
@@ -54,12 +54,17 @@ def level_classifier_predictions(readings: DataFrame, num_trees: int = 20, max_d
                        pollution_label(F.col("prediction").cast("int")).alias("predicted_label"))
 
 
-def fit_pm_regressor(train: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 7) -> PipelineModel:
+def fit_pm_regressor(train: DataFrame, num_trees: int = 20, max_depth: int = 5, seed: int = 7,
+                     partitions: int = PARTITIONS) -> PipelineModel:
     """A random forest regressor of PM2.5 over the weather features."""
     forest = RandomForestRegressor(labelCol="pm", featuresCol="features", numTrees=num_trees,
                                    maxDepth=max_depth, seed=seed)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features"), forest])
-    return pipeline.fit(spread(train))
+    rows = training_rows(train, "row_no", partitions).persist()
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def pm_regressor_predictions(readings: DataFrame, num_trees: int = 20, max_depth: int = 5,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import lower_ascii_whitespace_tokens, remove_words
-from kestrel.ml.data import spread
+from kestrel.ml.data import PARTITIONS, training_rows
 from kestrel.ml.splits import random_split_flag
 from kestrel.operators.postings import DEFAULT_STOP_WORDS, NUM_BUCKETS
 
@@ -27,14 +27,18 @@ def labelled_rows(posts: DataFrame, test_fraction: float = 0.3, seed: int = 11,
 
 
 def fit_category_model(train: DataFrame, num_trees: int = 15, seed: int = 11,
-                       num_features: int = NUM_BUCKETS) -> PipelineModel:
+                       num_features: int = NUM_BUCKETS, partitions: int = PARTITIONS) -> PipelineModel:
     """Label index, hashed term counts, IDF (fitted on ``train`` only) and a
     random forest."""
     indexer = StringIndexer(inputCol="cate", outputCol="label", stringOrderType="frequencyDesc")
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, seed=seed)
-    return Pipeline(stages=[indexer, tf, idf, forest]).fit(spread(train))
+    rows = training_rows(train, "post_id", partitions).persist()
+    try:
+        return Pipeline(stages=[indexer, tf, idf, forest]).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def category_predictions(posts: DataFrame, num_trees: int = 15, test_fraction: float = 0.3,

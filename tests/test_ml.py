@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from kestrel.ml.evaluation import exact_auc
+from kestrel.ml.data import training_rows
+from kestrel.ml.evaluation import classification_error, exact_auc
 from kestrel.ml.splits import class_weights, random_split_flag, stratified_split_flag
 from kestrel.operators.postings import hashed_term_counts, term_frequency_rows
 from kestrel.plans import air, clicks, postings
@@ -36,6 +37,14 @@ def test_random_split_reproducible(spark):
     assert a == b and abs(a / 20000 - 0.1) < 3 * (0.09 / 20000) ** 0.5
 
 
+def test_training_rows_lie_alike_whatever_the_input_partitions(spark):
+    df = spark.range(3000).withColumnRenamed("id", "k")
+
+    def places(rows):
+        return rows.select(F.spark_partition_id().alias("p"), "k").collect()
+    assert places(training_rows(df.repartition(3), "k")) == places(training_rows(df.repartition(11), "k"))
+
+
 def test_exact_auc_matches_pair_count(spark):
     rnd = random.Random(2)
     rows = [(round(rnd.random(), 2), int(rnd.random() < 0.3)) for _ in range(400)]
@@ -88,8 +97,8 @@ def test_hashed_buckets_are_murmur3_seed_42(spark):
 
 def test_pollution_models_beat_constant_predictors(spark, sf):
     base = sf("sf0.1")
-    err = air.pollution_classifier_error(spark, base).first()
-    preds = air.pollution_level_classifier(spark, base)
+    preds = air.pollution_level_classifier(spark, base).cache()
+    err = classification_error(preds, "level", "predicted_level").first()
     majority = preds.groupBy("level").count().orderBy(F.desc("count")).first()["count"] / preds.count()
     assert err.test_rows >= 1000 and err.accuracy > majority and abs(err.test_error - (1 - err.accuracy)) < 1e-15
     rmse = air.pollution_regressor_rmse(spark, base).first()
@@ -107,12 +116,14 @@ def test_job_classifier_beats_majority(spark, sf):
 
 def test_click_model_quality_and_outputs(spark, sf):
     base = sf("sf0.1")
-    auc = clicks.click_model_auc(spark, base).first()
+    model = clicks.fit_click_model(spark, base)
+    assert model.getNumTrees > 10
+    auc = clicks.click_model_auc(spark, base, model).first()
     assert auc.test_positives < 50 or auc.auc >= 0.7
-    imp = clicks.click_feature_importance(spark, base).collect()
+    imp = clicks.click_feature_importance(spark, base, model).collect()
     assert len(imp) == 11 and all(r.importance >= 0 for r in imp)
     assert abs(sum(r.importance for r in imp) - 1) < 1e-9
-    scores = clicks.click_attribution_model(spark, base)
+    scores = clicks.click_attribution_model(spark, base, model=model)
     scoring = clicks._clicks(spark, base).where(F.col("is_attributed").isNull()).count()
     assert scores.count() == scoring
     assert scores.where((F.col("is_attributed") < 0) | (F.col("is_attributed") > 1)).count() == 0
