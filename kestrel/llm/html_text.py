@@ -15,17 +15,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 
+#: Elements whose content is not read as HTML: they end at their first end tag.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "noscript", "iframe", "noembed", "noframes", "textarea", "title")}
 #: Elements whose content is never text of the page.
-RAW = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "title", "head", "canvas", "video", "audio"}
+SILENT = {"template", "svg", "math", "foreignobject", "object", "canvas", "video", "audio", "button", "select"}
 #: Elements around the article.
-AROUND = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu"}
+AROUND = {"nav", "aside", "footer", "form", "dialog", "menu"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tr", "td", "center"}
 BLOCKS = CONTAINERS | AROUND | {"header", "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote",
                                 "figure", "figcaption", "th", "tbody", "thead", "tfoot", "caption", "address", "hr", "br", "details", "summary", "hgroup"}
+#: Open elements that end where one of these starts in the same list or table.
+ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"},
+         "tbody": {"tbody", "thead"}, "tfoot": {"tbody", "thead"}}
+LISTS = {"", "ul", "ol", "menu", "dl", "table"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track", "param"}
 #: Words in a class, id or role that mark a part as not of the article.
 UNWANTED = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner", "nav", "navbar",
@@ -39,43 +45,53 @@ ARTICLE = {"article", "content", "entry", "main", "post", "story", "text", "body
 
 def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, str, bool]]]:
     """Containers as (parent, path, is an article by name) and runs of text as
-    (container, text, is in a link); parts around the article are left out."""
+    (container, text, is in a link); parts around the article are left out.
+
+    A part that is left out ends like any other element: at its end tag, with
+    its parent, or where the next block (after p) or item starts.
+    """
     containers, texts = [(-1, "", False)], []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # open blocks: tag, container, in the article
-    at, skip, link, pieces = 0, "", False, []
+    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]  # open blocks: tag, container, in the article, left out, in a link
+    at, link, pieces, endless = 0, False, [], set()
 
     def flush():
-        text = " ".join(html.unescape("".join(pieces)).split())
+        text = "" if stack[-1][3] else " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
             texts.append((stack[-1][1], text, link))
 
-    depth = 0
-    for token in _TOKEN.finditer(page):
-        if not skip and token.start() > at:
-            pieces.append(page[at:token.start()])
+    def close(i):
+        nonlocal link
+        link = stack[i][4]
+        del stack[i:]
+
+    while token := _TOKEN.search(page, at):
+        pieces.append(page[at:token.start()])
         at = token.end()
         tag = (token[2] or "").lower()
         if not tag:
             continue
-        if skip:
-            if tag == skip and not token[3].rstrip().endswith("/"):
-                depth += -1 if token[1] else 1
-                if depth <= 0:
-                    skip = ""
-            elif skip == "head" and tag == "body" and not token[1]:
-                skip = ""
-            if skip or tag != "body" or token[1]:
-                continue
-        if tag in BLOCKS or tag == "a":
+        if tag in RAW:
+            flush()
+            if not token[1] and tag not in endless:
+                end = RAW[tag].search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in ("script", "style"):
+                    at = len(page)
+                else:
+                    endless.add(tag)
+            continue
+        block = tag in BLOCKS
+        if block or tag == "a" or tag in SILENT:
             flush()
             if tag == "a":
                 link = not token[1]
         if token[1]:
-            if tag in BLOCKS:
+            if block or tag in SILENT:
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i][0] == tag:
-                        del stack[i:]
+                        close(i)
                         break
             continue
         names = set()
@@ -84,26 +100,29 @@ def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, s
             found = {a[0].lower(): a[1] or a[2] or a[3] for a in _ATTRIBUTE.findall(token[3])}
             names = set(_NAME.findall(" ".join(found.values()).lower()))
             marks = ".".join(sorted(re.sub(r"\d+", "#", c) for c in found.get("class", "").split()))
-        inside = stack[-1][2]
-        unwanted = names & UNWANTED and tag not in ("html", "body", "main") and not (tag == "article" and not names & {"comment", "comments", "reply"})
-        if tag in EMPTY:
-            continue
-        if tag in RAW or tag in AROUND or unwanted or (not inside and (tag == "header" or "header" in names and tag != "body")):
-            flush()
-            skip, depth = tag, 1
+        if block and tag != "br":
+            while stack[-1][0] in ("p", "svg", "math"):
+                close(len(stack) - 1)
+            if tag in ITEMS:
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i][0] in ITEMS[tag]:
+                        close(i)
+                        break
+                    if stack[i][0] in LISTS:
+                        break
+        if tag in EMPTY or tag in ("svg", "math") and token[3].endswith("/"):
             continue
-        if tag in BLOCKS:
-            if tag == "p" and stack[-1][0] == "p":
-                stack.pop()
-            box = stack[-1][1]
-            if tag in CONTAINERS:
-                named = tag in ("article", "main") or bool(names & ARTICLE and tag not in ("html", "body"))
-                inside = inside or tag in ("article", "main")
-                containers.append((box, f"{containers[box][1]}>{tag}{'.' if marks else ''}{marks}", named))
-                box = len(containers) - 1
-            stack.append((tag, box, inside))
-    if not skip:
-        pieces.append(page[at:])
+        _, box, inside, out, _ = stack[-1]
+        unwanted = block and names & UNWANTED and tag not in ("html", "head", "body", "main") and not (tag == "article" and not names & {"comment", "comments", "reply"})
+        out = out or tag in SILENT or tag in AROUND or bool(unwanted) or (block and not inside and (tag == "header" or "header" in names and tag != "body"))
+        if tag in CONTAINERS and not out:
+            named = tag in ("article", "main") or bool(names & ARTICLE and tag not in ("html", "body"))
+            inside = inside or tag in ("article", "main")
+            containers.append((box, f"{containers[box][1]}>{tag}{'.' if marks else ''}{marks}", named))
+            box = len(containers) - 1
+        if block or tag in SILENT:
+            stack.append((tag, box, inside, out, link))
+    pieces.append(page[at:])
     flush()
     return containers, texts
 

@@ -132,6 +132,20 @@ def test_main_text_of_a_rich_page(spark):
     assert html_text.main_text("<p>a<!-- b -->c", None) == "ac"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article>One<script>for(i=0;i<n;i++){f()}</script> two</article>", "One two"),
+    ("<article>One<script>document.write(\"<script src='x'><\\/script>\")</script> two</article>", "One two"),
+    ("<article><p class='ad'>Buy<p>One<p>two</article>", "One two"),
+    ("<article><ul><li class='ad'>Buy<li>One</ul><p>two</article>", "One two"),
+    ("<body><div><nav>Menu</div><div>One two</div>", "One two"),
+    ("<article>One <svg/>two<p><svg><text>Chart</svg></article>", "One two"),
+    ("<article>One <a href='x''>two</a></article>", "One two"),
+])
+def test_left_out_parts_end(page, text):
+    # made-up pages
+    assert html_text.main_text(page, None) == text
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)
