@@ -33,36 +33,91 @@ ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
          "tbody": {"tbody", "thead"}, "tfoot": {"tbody", "thead"}}
 LISTS = {"", "ul", "ol", "menu", "dl", "table"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track", "param"}
-#: Words in a class, id or role that mark a part as not of the article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
+#: A class, id or role marks a part as not of the article if it is made of these words and of PLACES only.
 UNWANTED = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner", "nav", "navbar",
             "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie", "cookies", "consent", "gdpr", "notice", "notices",
             "popup", "modal", "overlay", "newsletter", "subscribe", "subscription", "signup", "login", "share", "sharing", "social", "comment",
             "comments", "reply", "replies", "respond", "disqus", "related", "recommended", "widget", "pagination", "pager", "toolbar", "masthead",
             "search", "complementary", "contentinfo"}
+COMMENTS = {"comment", "comments", "reply", "replies", "respond", "disqus"}
 #: Words that mark a container as the article itself.
 ARTICLE = {"article", "content", "entry", "main", "post", "story", "text", "body"}
+#: Words that say where a part is or how it is built.
+PLACES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "column", "container", "form", "global", "group", "icons", "inner", "item", "items",
+          "left", "link", "links", "list", "outer", "page", "panel", "posts", "articles", "stories", "primary", "right", "row", "secondary", "section", "site",
+          "slot", "thread", "top", "unit", "wrap", "wrapper"}
+
+
+def _mark(tag: str, names: list[set[str]], inside: bool) -> str:
+    """Why an element may be left out: it is "silent", "comments" or "around"
+    the article; empty if it is a part like others."""
+    if tag in SILENT:
+        return "silent"
+    if tag not in BLOCKS or tag in HEADINGS or tag in ("html", "body", "main"):
+        return ""
+    unwanted = [n for n in names if n & UNWANTED and n <= UNWANTED | ARTICLE | PLACES]
+    if any(n & COMMENTS for n in unwanted):
+        return "comments"
+    if tag == "article":
+        return ""
+    header = not inside and (tag == "header" or any("header" in n and n <= PLACES | {"header", "main"} for n in names))
+    return "around" if tag in AROUND or unwanted or header else ""
+
+
+def _left_out(containers, texts, marks: list[str], articles: list[int]) -> set[int]:
+    """The marked containers that are left out, with all they hold.
+
+    A part around the article stays if it holds the longest article or main
+    element, or most of the running text: of that element if the part is in
+    it, of the page if there is none.  Comments, often longer than what they
+    are about, must hold all of it.
+    """
+    silent, comments, size = [], [], [0] * len(containers)
+    for i, (parent, _, _) in enumerate(containers):
+        silent.append(marks[i] == "silent" or parent >= 0 and silent[parent])
+        comments.append(marks[i] == "comments" or parent >= 0 and comments[parent])
+    for box, text, link in texts:
+        if not link and not silent[box]:
+            while box >= 0:
+                size[box] += len(text)
+                box = containers[box][0]
+    core = max((i for i in articles if size[i] and not comments[i]), key=size.__getitem__, default=0)
+    around, box = set(), core
+    while box >= 0:
+        around.add(box)
+        box = containers[box][0]
+    out, within = set(), {core}
+    for i, (parent, _, _) in enumerate(containers):
+        if parent in within:
+            within.add(i)
+        most = i in within and (size[i] == size[core] if marks[i] == "comments" else 2 * size[i] > size[core]) and size[i] > 0
+        if parent in out or marks[i] == "silent" or marks[i] and i not in around and not most:
+            out.add(i)
+    return out
 
 
 def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, str, bool]]]:
     """Containers as (parent, path, is an article by name) and runs of text as
     (container, text, is in a link); parts around the article are left out.
 
-    A part that is left out ends like any other element: at its end tag, with
-    its parent, or where the next block (after p) or item starts.
+    Every element ends at its end tag, with its parent, or where the next block
+    (after p) or item starts.
     """
     containers, texts = [(-1, "", False)], []
-    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]  # open blocks: tag, container, in the article, left out, in a link
+    reasons, articles = [""], []  # why each container may be left out; the article and main elements
+    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # open blocks: tag, container, in the article, in a link
     at, link, pieces, endless = 0, False, [], set()
 
     def flush():
-        text = "" if stack[-1][3] else " ".join(html.unescape("".join(pieces)).split())
+        text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
             texts.append((stack[-1][1], text, link))
 
     def close(i):
         nonlocal link
-        link = stack[i][4]
+        link = stack[i][3]
         del stack[i:]
 
     while token := _TOKEN.search(page, at):
@@ -94,11 +149,11 @@ def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, s
                         close(i)
                         break
             continue
-        names = set()
+        names = []
         marks = ""
         if token[3]:
             found = {a[0].lower(): a[1] or a[2] or a[3] for a in _ATTRIBUTE.findall(token[3])}
-            names = set(_NAME.findall(" ".join(found.values()).lower()))
+            names = [set(_NAME.findall(name)) for name in " ".join(found.values()).lower().split()]
             marks = ".".join(sorted(re.sub(r"\d+", "#", c) for c in found.get("class", "").split()))
         if block and tag != "br":
             while stack[-1][0] in ("p", "svg", "math"):
@@ -112,19 +167,22 @@ def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, s
                         break
         if tag in EMPTY or tag in ("svg", "math") and token[3].endswith("/"):
             continue
-        _, box, inside, out, _ = stack[-1]
-        unwanted = block and names & UNWANTED and tag not in ("html", "head", "body", "main") and not (tag == "article" and not names & {"comment", "comments", "reply"})
-        out = out or tag in SILENT or tag in AROUND or bool(unwanted) or (block and not inside and (tag == "header" or "header" in names and tag != "body"))
-        if tag in CONTAINERS and not out:
-            named = tag in ("article", "main") or bool(names & ARTICLE and tag not in ("html", "body"))
-            inside = inside or tag in ("article", "main")
+        _, box, inside, _ = stack[-1]
+        reason = _mark(tag, names, inside)
+        if tag in CONTAINERS or reason:
+            named = tag in ("article", "main") or any(n & ARTICLE for n in names) and not reason and tag not in ("html", "body")
             containers.append((box, f"{containers[box][1]}>{tag}{'.' if marks else ''}{marks}", named))
+            reasons.append(reason)
             box = len(containers) - 1
-        if block or tag in SILENT:
-            stack.append((tag, box, inside, out, link))
+            if tag in ("article", "main"):
+                inside = True
+                articles.append(box)
+        if block or reason:
+            stack.append((tag, box, inside, link))
     pieces.append(page[at:])
     flush()
-    return containers, texts
+    out = _left_out(containers, texts, reasons, articles) if any(reasons) else ()
+    return containers, [text for text in texts if text[0] not in out]
 
 
 def best_container(containers, texts) -> tuple[int, float]:

@@ -146,6 +146,20 @@ def test_left_out_parts_end(page, text):
     assert html_text.main_text(page, None) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><div class='content has-sidebar'><article>One two</article></div>", "One two"),
+    ("<article>One<section id='social-history'>two</section><h2 id='related'>three</h2> <span class='share'>four</span></article>", "One two three four"),
+    ("<body><form class='modal'><div>One two three</div></form><footer>Foot</footer>", "One two three"),
+    ("<body><form><article>One two</article></form><footer>A foot longer than the article</footer>", "One two"),
+    ("<article>One<div class='related-posts'>Other</div><div class='ad-slot'>Buy</div> two</article>", "One two"),
+    ("<body><article>One two</article><div id='comments'><article class='comment-body'>Longer than the article</article></div>", "One two"),
+    ("<body><div><p>One two</p></div><div id='comments'><article>Longer than the article</article></div>", "One two"),
+])
+def test_only_whole_names_mark_parts_around_the_article(page, text):
+    # made-up pages
+    assert html_text.main_text(page, None) == text
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)
