@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
+_IS_ARTICLE = re.compile(r">(?:article|main)(?:\.[^>]*)?\Z")
 
 #: Elements whose content is not read as HTML: they end at their first end tag.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "noscript", "iframe", "noembed", "noframes", "textarea", "title")}
@@ -185,10 +186,36 @@ def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, s
     return containers, [text for text in texts if text[0] not in out]
 
 
+def _widened(containers, texts, boxes: set[int]) -> set[int]:
+    """For each of ``boxes``, the smallest container around it that has all
+    running text of the page or, in an article or main element, of the
+    outermost of these."""
+    size = [0] * len(containers)
+    for box, text, link in texts:
+        while box >= 0 and not link:
+            size[box] += len(text)
+            box = containers[box][0]
+    wide = set()
+    for best in boxes:
+        chain = [best]
+        while containers[chain[-1]][0] >= 0:
+            chain.append(containers[chain[-1]][0])
+        last = max((i for i, box in enumerate(chain) if _IS_ARTICLE.search(containers[box][1])), default=len(chain) - 1)
+        for box in chain[:last + 1]:
+            if size[box] > size[best]:
+                best = box
+        wide.add(best)
+    return wide
+
+
 def best_container(containers, texts) -> tuple[int, float]:
-    """The container with the most running text.  Text counts in full for the
-    container it stands in and for all that are articles by name, and less
-    with each step outwards for others."""
+    """The container of the article and the score of its best part.
+
+    Text counts in full for the container it stands in and for all that are
+    articles by name, and less with each step outwards for others.  From the
+    best one the search goes outwards while that adds running text, so that a
+    title or a part beside it is not lost.
+    """
     score = [0.0] * len(containers)
     for box, text, link in texts:
         weight = 0.0 if link else float(len(text))
@@ -198,14 +225,15 @@ def best_container(containers, texts) -> tuple[int, float]:
             share *= 0.7
             box = containers[box][0]
     best = max(range(len(score)), key=lambda i: (score[i], containers[i][2], i))
-    return best, score[best]
+    return _widened(containers, texts, {best}).pop(), score[best]
 
 
 def main_text(page: str, path: str | None) -> str:
-    """Text under ``path``, or under the page's own best container."""
+    """Text under ``path`` and what belongs to it on this page, or under the
+    page's own best container."""
     containers, texts = read_page(page)
     chosen = {i for i, c in enumerate(containers) if c[1] == path}
-    for attempt in (chosen, {best_container(containers, texts)[0]}):
+    for attempt in (_widened(containers, texts, chosen), {best_container(containers, texts)[0]}):
         out = []
         for box, text, _ in texts:
             while box >= 0 and box not in attempt:

@@ -160,6 +160,17 @@ def test_only_whole_names_mark_parts_around_the_article(page, text):
     assert html_text.main_text(page, None) == text
 
 
+def test_title_and_lead_beside_a_long_part_are_kept(spark):
+    # made-up pages of one host; most have nothing beside the long part
+    long = "<div class='more'>" + "long part " * 20 + "</div>"
+    full = f"<body><nav>Menu</nav><div class='page'><h1>Title</h1><p>lead</p>{long}<div class='end'>The end</div></div></body>"
+    bare = f"<body><div class='page'>{long}</div></body>"
+    assert html_text.main_text(full, None) == "Title lead " + "long part " * 20 + "The end"
+    pages = spark.createDataFrame([(i, f"http://a/{i}", bare if i else full) for i in range(5)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
+    assert got == {i: ("long part " * 20).strip() if i else html_text.main_text(full, None) for i in range(5)}
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)
