@@ -19,8 +19,11 @@ least hash), and equal strings have theirs at the same place.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from kestrel.llm.words import _BYTE_CODES, mix, pieces
 LENGTH, GRAM = 50, 24
 REACH = LENGTH - GRAM  # how far before its anchor a string may begin
 BLOCK_BYTES = 16 << 20
-LAST = (1 << 63) - 1  # stands for a null doc_id
+LAST = (1 << 63) - 1  # rank of a null doc_id
 CODEC = "zstd"
 
 
@@ -78,8 +81,18 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return chosen, gram[chosen]
 
 
-def _ids(column) -> np.ndarray:
-    return column.fill_null(LAST).to_numpy()
+def _ids(docs) -> tuple[np.ndarray, np.ndarray]:
+    """The number by which each row is told of its spans, and whether it has no
+    doc_id.  Such a row is known by a digest of its text: equal texts have equal
+    spans, and the number is the same whenever the rows are read again."""
+    column = docs.column("doc_id")
+    missing = np.asarray(column.is_null())
+    ids = np.asarray(column.fill_null(0))
+    if missing.any():
+        ids = ids.copy()
+        texts = pc.filter(docs.column("text"), pa.array(missing)).to_pylist()
+        ids[missing] = [int.from_bytes(blake2b((t or "").encode(), digest_size=8).digest(), "little", signed=True) for t in texts]
+    return ids, missing
 
 
 def _ask(batches, parts: int):
@@ -87,7 +100,7 @@ def _ask(batches, parts: int):
     several documents of one batch are known to repeat: they are named once,
     and their owners are told directly."""
     for batch in batches:
-        ids, found = _ids(batch.column("doc_id")), []
+        ids, found = _ids(batch)[0], []
         for first, data, offsets in pieces(batch.column("text")):
             at, name = anchors(data, offsets)
             found.append((first + np.searchsorted(offsets, at, "right") - 1, name))
@@ -108,7 +121,7 @@ def _ask(batches, parts: int):
         for piece in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
             rows, counts = np.unique(owner[piece], return_counts=True)
             names = name[piece].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]
-            out.append((int(part[piece[0]]), False, _pack(np.where(rows < 0, -1, ids[rows]), counts.astype(np.int32), names)))
+            out.append((int(part[piece[0]]), False, _pack(ids[rows], rows < 0, counts.astype(np.int32), names)))
         if shared.any():
             out.append((int(ids[0] % parts), True, _pack(ids[row[shared]], name[shared])))
         yield pa.record_batch([pa.array([x[j] for x in out], kind) for j, kind in enumerate((pa.int64(), pa.bool_(), pa.binary()))],
@@ -130,23 +143,24 @@ def _block(ids: np.ndarray, blocks: int) -> np.ndarray:
 
 def _repeated(table: pa.Table, blocks: int) -> pa.Table:
     """Tell the documents which of their anchors others have as well."""
-    ids, names, told = [], [], []
+    ids, names, marks, told = [], [], [], []
     for known, blob in zip(table.column("known").to_pylist(), table.column("anchors").to_pylist()):
         if known:
             told.append(_unpack(blob, np.int64, np.uint64))
         else:
-            owner, counts, short = _unpack(blob, np.int64, np.int32, np.uint8)
+            owner, shared, counts, short = _unpack(blob, np.int64, np.bool_, np.int32, np.uint8)
             full = np.zeros((len(short) // 7, 8), np.uint8)
             full[:, :7] = short.reshape(-1, 7)
             ids.append(np.repeat(owner, counts))
+            marks.append(np.repeat(shared, counts))
             names.append(full.view("<u8").ravel())
     if ids:
-        owner, name = np.concatenate(ids), np.concatenate(names)
+        owner, name, shared = np.concatenate(ids), np.concatenate(names), np.concatenate(marks)
         order = np.argsort(name, kind="stable")
-        owner, name = owner[order], name[order]
+        owner, name, shared = owner[order], name[order], shared[order]
         group = np.cumsum(np.append(True, name[1:] != name[:-1])) - 1
-        often = (np.bincount(group) > 1) | (np.bincount(group, weights=owner < 0) > 0)
-        keep = often[group] & (owner >= 0)
+        often = (np.bincount(group) > 1) | (np.bincount(group, weights=shared) > 0)
+        keep = often[group] & ~shared
         told.append([owner[keep], name[keep]])
     return _by_block(np.concatenate([x for x, _ in told]), blocks, np.concatenate([x for _, x in told]))
 
@@ -158,7 +172,7 @@ def _suffix_runs(docs: pa.Table, told: pa.Table, parts: int, blocks: int) -> pa.
         return _runs_table([])
     owner, name = np.concatenate([x for x, _ in pairs]), np.concatenate([x for _, x in pairs])
     wanted = np.unique(mix(owner.astype(np.uint64)) + name)
-    ids, found = _ids(docs.column("doc_id").combine_chunks()), []
+    (ids, missing), found = _ids(docs), []
     for first, data, offsets in pieces(docs.column("text")):
         at, name = anchors(data, offsets)
         text = np.searchsorted(offsets, at, "right") - 1
@@ -169,8 +183,8 @@ def _suffix_runs(docs: pa.Table, told: pa.Table, parts: int, blocks: int) -> pa.
         before, after = np.minimum(at - offsets[text], REACH), np.minimum(offsets[text + 1] - at, LENGTH)
         left = padded[at[:, None] + np.arange(REACH)] * (np.arange(REACH) >= REACH - before[:, None])
         right = padded[at[:, None] + REACH + np.arange(LENGTH + 6)] * (np.arange(LENGTH + 6) < after[:, None])
-        found.append((left.astype(np.uint8), right.astype(np.uint8), before, after, ids[first + text], at - offsets[text], name))
-    left, right, before, after, owner, at, name = (np.concatenate(x) for x in zip(*found))
+        found.append((left.astype(np.uint8), right.astype(np.uint8), before, after, ids[first + text], missing[first + text], at - offsets[text], name))
+    left, right, before, after, owner, last, at, name = (np.concatenate(x) for x in zip(*found))
     if not len(at):
         return _runs_table([])
     part = (name % np.uint64(parts)).astype(np.int64)
@@ -179,11 +193,13 @@ def _suffix_runs(docs: pa.Table, told: pa.Table, parts: int, blocks: int) -> pa.
     for i in range(REACH):
         side = mix(side + left[:, i] + np.uint64(1))
     side = side + before.astype(np.uint64) * np.uint64(64) + after.astype(np.uint64)
-    order = np.lexsort((owner, side, *words.T[::-1], part))
-    left, right, before, after, owner, at, part, words, side = (x[order] for x in (left, right, before, after, owner, at, part, words, side))
+    rank = np.where(last, LAST, owner)
+    order = np.lexsort((rank, side, *words.T[::-1], part))
+    left, right, before, after, owner, last, rank, at, part, words, side = (
+        x[order] for x in (left, right, before, after, owner, last, rank, at, part, words, side))
     new = np.append(True, (words[1:] != words[:-1]).any(axis=1) | (side[1:] != side[:-1]) | (part[1:] != part[:-1]))
-    least = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
-    settled = (owner > least) & (before + after >= LENGTH)
+    least = rank[np.flatnonzero(new)][np.cumsum(new) - 1]
+    settled = (rank > least) & (before + after >= LENGTH)
     out = []
     if settled.any():
         out.append((int(part[0]), True, _pack(owner[settled], (at - before)[settled].astype(np.int64), (at + after)[settled].astype(np.int64))))
@@ -195,7 +211,7 @@ def _suffix_runs(docs: pa.Table, told: pa.Table, parts: int, blocks: int) -> pa.
         common = np.minimum(common, after[rows])
         tails = body[(np.arange(LENGTH) >= common[:, None]) & (np.arange(LENGTH) < after[rows][:, None])]
         out.append((int(part[rows[0]]), False, _pack(common.astype(np.uint8), after[rows].astype(np.uint8), tails, left[rows],
-                                                     before[rows].astype(np.uint8), owner[rows], at[rows].astype(np.int64))))
+                                                     before[rows].astype(np.uint8), owner[rows], last[rows], at[rows].astype(np.int64))))
     return _runs_table(out)
 
 
@@ -288,7 +304,8 @@ def _earlier(table: pa.Table, blocks: int) -> pa.Table:
         if settled:
             spans.append(_unpack(blob, np.int64, np.int64, np.int64))
             continue
-        common, after, tails, left, before, owner, at = _unpack(blob, np.uint8, np.uint8, np.uint8, np.uint8, np.uint8, np.int64, np.int64)
+        common, after, tails, left, before, owner, missing, at = _unpack(
+            blob, np.uint8, np.uint8, np.uint8, np.uint8, np.uint8, np.int64, np.bool_, np.int64)
         ends = np.cumsum(after.astype(np.int64) - common).tolist()
         tails, strings, last, begin = tails.tobytes(), [], b"", 0
         for shared, end in zip(common.tolist(), ends):
@@ -296,21 +313,21 @@ def _earlier(table: pa.Table, blocks: int) -> pa.Table:
             strings.append(last)
             begin = end
         runs.append((strings, common.tolist()))
-        records.append((left.reshape(-1, REACH), before, after, owner, at))
+        records.append((left.reshape(-1, REACH), before, after, owner, missing, at))
     if runs:
         order, common = merge_runs(runs)
         base = np.cumsum([0] + [len(x[0]) for x in runs])
         index = np.array([base[r] + i for r, i in order])
-        left, before, after, owner, at = (np.concatenate(x)[index] for x in zip(*records))
-        spans.extend(covered(np.array(common), left, before, after, owner, at))
+        left, before, after, owner, missing, at = (np.concatenate(x)[index] for x in zip(*records))
+        spans.extend(covered(np.array(common), left, before, after, owner, np.where(missing, LAST, owner), at))
     if not spans:
         return _by_block(np.zeros(0, np.int64), blocks)
     owner, begin, end = (np.concatenate(x) for x in zip(*spans))
     return _by_block(owner, blocks, begin, end)
 
 
-def covered(common, left, before, after, owner, at):
-    """Spans of the strings around each anchor that an earlier document has.
+def covered(common, left, before, after, owner, rank, at):
+    """Spans of the strings around each anchor that a document of less rank has.
 
     The string that begins ``k`` bytes before the anchor is the same for two
     suffixes if they share ``LENGTH - k`` bytes and the ``k`` bytes before.
@@ -326,8 +343,8 @@ def covered(common, left, before, after, owner, at):
         key = mix((np.cumsum(common < LENGTH - k).astype(np.uint64)[rows]) * np.uint64(0x9E3779B97F4A7C15) + side[rows])
         order = np.argsort(key)
         start = np.flatnonzero(np.append(True, np.diff(key[order].view(np.int64)) != 0))
-        least = np.repeat(np.minimum.reduceat(owner[rows][order], start), np.diff(np.append(start, len(order))))
-        hit[rows[order], k] = owner[rows][order] > least
+        least = np.repeat(np.minimum.reduceat(rank[rows][order], start), np.diff(np.append(start, len(order))))
+        hit[rows[order], k] = rank[rows][order] > least
     # runs of neighbouring strings become one span
     change = np.diff(hit.astype(np.int8), axis=1, prepend=0)
     row, first = np.nonzero(change == 1)
@@ -341,7 +358,7 @@ def _cut(docs: pa.Table, told: pa.Table, whole_characters: bool) -> pa.Table:
     owner, begin, end = (np.concatenate(x) for x in zip(*spans)) if spans else [np.zeros(0, np.int64)] * 3
     order = np.argsort(owner, kind="stable")
     owner, begin, end = owner[order], begin[order], end[order]
-    ids, out = _ids(docs.column("doc_id").combine_chunks()), []
+    ids, out = _ids(docs)[0], []
     for first, data, offsets in pieces(docs.column("text")):
         sizes = np.diff(offsets)
         own = ids[first:first + len(sizes)]
@@ -394,5 +411,5 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
 
 def _placed(batches, blocks: int):
     for batch in batches:
-        block = _block(_ids(batch.column("doc_id")), blocks)
+        block = _block(_ids(batch)[0], blocks)
         yield pa.record_batch([pa.array(block), *batch.columns], names=["block", *batch.schema.names])

@@ -78,6 +78,33 @@ def test_repeats_equal_brute_force(docs, texts):
         bytes(r.kept).decode()
 
 
+def test_repeats_in_other_batches_with_negative_and_missing_ids(spark):
+    # made-up texts, two rows a batch, so that most repeats lie in several batches
+    rng = random.Random(12)
+    shared = [" ".join(words(rng, 20, 9000)) for _ in range(6)]
+    own = [" ".join(words(rng, 30, 9000)) for _ in range(24)]
+    rows = [(i * (-1) ** i * 10**17 if i < 16 else None, f"{own[i]} {shared[i % 6]} {own[i][::-1]}") for i in range(24)]
+    # these two have no doc_id: a passage of one must not be cut at the same place of the other
+    rows += [(None, shared[0] + own[1][::-1] * 2), (None, " ".join(words(rng, 90, 9000)))]
+    seen, want = {}, {}
+    for i, text in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
+        t, rank = text.encode(), (i is None, i or 0)
+        gone = np.zeros(len(t), bool)
+        for p in range(len(t) - 49):
+            if seen.setdefault(t[p:p + 50], rank) < rank:
+                gone[p:p + 50] = True
+        want.setdefault(i, []).append(bytes(np.frombuffer(t, np.uint8)[~gone]))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = {}
+        for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect():
+            got.setdefault(r.doc_id, []).append(bytes(r.kept))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert {i: sorted(t) for i, t in got.items()} == {i: sorted(t) for i, t in want.items()}
+
+
 def test_merge_runs_sorts_and_reports_common_prefixes():
     rng = random.Random(1)
     runs = [sorted("".join(rng.choices("ab", k=rng.randrange(0, 12))).encode() for _ in range(rng.randrange(1, 40))) for _ in range(5)]
