@@ -1,7 +1,8 @@
 """Document fingerprints that tell which paragraphs differ.
 
-A document is the set of digests of its paragraphs, long ones cut every 256
-characters.  Its fingerprint is an invertible Bloom lookup table: each digest
+A document is the set of digests of its paragraphs, cut at sentence ends and,
+in long sentences, after certain characters.  These places move with the text,
+so that a word put in changes only the pieces near it.  Its fingerprint is an invertible Bloom lookup table: each digest
 is added to one cell of each of three rows, and a cell keeps the number of its
 digests, their exclusive or, and that of their check values.  Subtracting two
 fingerprints cancels what both have.  A cell left with a single digest gives it
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.storage import stored
 
 ROUNDS = 7
+#: A sentence or, from 128 characters on, a part of it up to one of some characters that are common in any text.
+PIECE = r"[^\n.!?。！？]{1,128}+[^\n.!?。！？,;:kpwy37，、]*+[,;:kpwy37，、]?+[.!?。！？]*+|[.!?。！？]++"
 NO_ID = -(1 << 63)
 
 
@@ -74,8 +77,8 @@ def difference_sql(a: str, b: str, table_a: str, table_b: str) -> str:
 
 
 def digests(text: Column) -> Column:
-    """The set of paragraph digests of a text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"[^\n]{1,256}"), F.lit(0)), lambda x: F.xxhash64(x)))
+    """The set of digests of the pieces of a text's paragraphs."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda x: F.xxhash64(x)))
 
 
 def fingerprint(table: str) -> Column:
@@ -113,7 +116,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     of the next document (ascending doc_id; the last is followed by the
     first).  Returns one row per input row: ``doc_id``, ``n_chars``,
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next`` (shares of common paragraphs with the
+    ``near_edited`` and ``near_next`` (shares of common pieces with the
     edited text and with the next document), and ``changed`` (the differing
     digests ``k``, with ``n`` 1 for those of the text and -1 for those of the
     edited text).  A null text counts as empty.  Of rows that share a doc_id,

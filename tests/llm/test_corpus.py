@@ -125,7 +125,7 @@ def test_fingerprints_find_the_differing_paragraphs(spark):
     order = sorted(texts)
 
     def parts(t):
-        return set(re.findall(r"[^\n]{1,256}", t))
+        return set(re.findall(fingerprints.PIECE, t))
     for i, following in zip(order, order[1:] + order[:1]):
         t, n = texts[i] or "", texts[following] or ""
         cut = len(t) // 4
@@ -136,6 +136,16 @@ def test_fingerprints_find_the_differing_paragraphs(spark):
             assert near == pytest.approx(len(parts(t) & parts(other)) / len(both) if both else 1)
 
 
+def test_a_word_put_into_one_long_paragraph_changes_little(spark):
+    # made-up texts of one paragraph: with sentences, without any, and a short one
+    rng = random.Random(3)
+    plain = " ".join(words(rng, 2000))
+    sentences = ". ".join(" ".join(words(rng, 12)) for _ in range(150))
+    rows = [(1, plain), (2, "new " + plain), (3, sentences), (4, "new " + sentences), (5, "One two three. Four five six. Seven eight nine. Ten.")]
+    got = {r.doc_id: r for r in fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].near_next > 0.8 and got[3].near_next > 0.9 and got[5].near_edited > 0.3
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("allow", "com", "/"), ("block", "ex.com", "/en/"), ("allow", "www.ex.com", "/en/")], "verdict string, host string, path string")
     urls = {"http://ex.com/en/1": ("ex.com/en/", "block"), "http://a.WWW.ex.com/en/?q": ("www.ex.com/en/", "allow"), "http://myex.com/en/": ("com/", "allow"),
