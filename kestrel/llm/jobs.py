@@ -16,6 +16,7 @@ from kestrel.llm.packing import pack_sequences
 from kestrel.llm.quality import score_quality
 from kestrel.llm.suffix_dedup import remove_repeats
 from kestrel.llm.url_rules import apply_url_rules
+from kestrel.llm.whitening import apply_whitening, fit_whitening, identity_error
 from kestrel.sources.tables import load_table
 
 #: Share of the tokens that each language should have in training.
@@ -98,3 +99,21 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike
     the document is to that version and to the next document."""
     return compare_with_edits(load_table(spark, base_dir, "documents")).drop("changed")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the eight main axes of all embeddings, one row per
+    axis, with the share of the variance that the axis explains."""
+    embeddings = load_table(spark, base_dir, "embeddings")
+    schema = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+              "identity_error double")
+    model = fit_whitening(embeddings, components=8)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], schema)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    error = identity_error(embeddings, model)
+    return apply_whitening(embeddings, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id", (F.col("axis") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, "axis").alias("explained"),
+        F.lit(error).alias("identity_error"))
