@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from kestrel.ml import boosting
+from kestrel.ml import clicks as click_models
 from kestrel.ml.data import training_rows
 from kestrel.ml.evaluation import classification_error, exact_auc
 from kestrel.ml.splits import class_weights, random_split_flag, stratified_split_flag
@@ -114,28 +117,86 @@ def test_job_classifier_beats_majority(spark, sf):
     assert err.test_rows >= 300 and err.accuracy > majority
 
 
-def test_click_model_quality_and_outputs(spark, sf):
-    base = sf("sf0.1")
-    model = clicks.fit_click_model(spark, base)
-    assert model.getNumTrees > 10
-    auc = clicks.click_model_auc(spark, base, model).first()
-    assert auc.test_positives < 50 or auc.auc >= 0.7
+def test_click_model_quality_and_outputs(spark, sf, monkeypatch):
+    """Each job fits the model once, and none that is given one fits another."""
+    base, fits = sf("sf0.1"), []
+    monkeypatch.setattr(click_models, "boost", lambda *a, **k: fits.append(boosting.boost(*a, **k)) or fits[-1])
+    auc = clicks.click_model_auc(spark, base).first()
+    assert auc.test_positives >= 50 and auc.auc >= 0.8
+    assert len(fits) == 1
+    model = fits[0]
+    assert len(model.trees) > 10 and len(model.scores) == len(model.trees) + 30
+    assert model.scores.index(max(model.scores)) + 1 == len(model.trees)
     imp = clicks.click_feature_importance(spark, base, model).collect()
     assert len(imp) == 11 and all(r.importance >= 0 for r in imp)
     assert abs(sum(r.importance for r in imp) - 1) < 1e-9
     scores = clicks.click_attribution_model(spark, base, model=model)
     scoring = clicks._clicks(spark, base).where(F.col("is_attributed").isNull()).count()
-    assert scores.count() == scoring
+    assert scores.count() == scoring and len(fits) == 1
     assert scores.where((F.col("is_attributed") < 0) | (F.col("is_attributed") > 1)).count() == 0
 
 
+def _clicks(spark, n=6000):
+    """Made-up clicks: the code decides, and codes have no order."""
+    rnd = random.Random(6)
+    good = {3, 8, 21, 34, 35}
+    rows = []
+    for i in range(n):
+        code, size = rnd.randrange(40), rnd.random()
+        rows.append((i, code, size, int(rnd.random() < (0.6 if code in good else 0.1) * (0.5 + size)), 1.0, i % 5))
+    return spark.createDataFrame(rows, "k long, code int, size double, y int, w double, fold int")
+
+
+def test_renumbered_categories_give_the_same_model(spark):
+    rows = _clicks(spark)
+    other = rows.withColumn("code", F.pmod(F.col("code") * 17 + 5, F.lit(41)) * -3)
+    settings = boosting.BoostingSettings(min_rows_per_leaf=50, damping=1.0, patience=5)
+    found = []
+    for table in (rows, other):
+        binning = boosting.fit_binning(table, ["code", "size"], ["code"])
+        model = boosting.boost(table, binning, settings, "y", "k", "w", "fold")
+        found.append(exact_auc(model.score(table.where("fold = 0"), ["y"], "p"), "p", "y").first().auc)
+        assert abs(max(model.scores) - found[-1]) < 1e-3
+    assert found[0] > 0.7 and abs(found[0] - found[1]) < 0.01
+
+
+def test_tasks_boost_the_same_trees_together(spark):
+    rows = _clicks(spark, 900)
+    settings = boosting.BoostingSettings(max_depth=2, max_rounds=2, min_rows_per_leaf=50, subsample=1.0)
+    binning = boosting.fit_binning(rows, ["code", "size"], ["code"])
+    one = boosting.boost(rows, binning, settings, "y", "k", "w", "fold")
+    some = boosting.boost(rows, binning, settings, "y", "k", "w", "fold", rows_per_task=300)
+    assert [t.feature.tolist() for t in one.trees] == [t.feature.tolist() for t in some.trees]
+    assert all(abs(a.value - b.value).max() < 1e-12 for a, b in zip(one.trees, some.trees))
+
+
+def test_best_split_equals_trying_all_cuts():
+    rng = np.random.default_rng(4)
+    settings = boosting.BoostingSettings(min_rows_per_leaf=20, damping=1.0)
+    x, g, h = rng.integers(0, 6, 300), rng.normal(size=300), rng.random(300)
+    grow = boosting._Growing(x[None].astype(np.uint8), np.stack([g, h]), settings)
+    feature, left, gain, sums = boosting.best_splits(grow.spread([6]), [6], [False], settings)
+    worth = lambda m: g[m].sum() ** 2 / (h[m].sum() + 1)
+    want = max((worth(x <= c) + worth(x > c) - worth(x >= 0), c) for c in range(5) if min((x <= c).sum(), (x > c).sum()) >= 20)
+    assert feature[0] == 0 and abs(gain[0] - want[0]) < 1e-9 and left[0][:6].tolist() == [int(b <= want[1]) for b in range(6)]
+    assert abs(sums[0, 0, 0] - g[x <= want[1]].sum()) < 1e-9
+
+
+def test_a_model_without_positives_or_rows(spark):
+    rows = _clicks(spark, 400).withColumn("y", F.lit(0))
+    for table in (rows, rows.limit(0)):
+        binning = boosting.fit_binning(table, ["code", "size"], ["code"])
+        model = boosting.boost(table, binning, boosting.BoostingSettings(patience=2), "y", "k", "w", "fold")
+        assert sum(model.importances().values()) in (0, 1)
+        assert rows.count() == model.score(rows, ["k"], "p").where("p between 0 and 0.5").count()
+
+
 def test_grid_search_marks_one_best(spark, sf):
-    from kestrel.ml.clicks import grid_search
-    labelled = clicks._featured(spark, sf("sf0.001")).where(F.col("is_attributed").isNotNull())
-    out = grid_search(labelled, depths=(2, 3), rates=(0.1,), subsamples=(0.8,), folds=2, parallelism=2).collect()
+    labelled = clicks._featured(spark, sf("sf0.01")).where(F.col("is_attributed").isNotNull())
+    out = click_models.grid_search(labelled, depths=(2, 3), rates=(0.1,), subsamples=(0.8,), folds=2, parallelism=2).collect()
     assert len(out) == 2 and sum(r.is_best for r in out) == 1
     best = max(out, key=lambda r: (r.mean_auc, -r.max_depth))
-    assert best.is_best
+    assert best.is_best and 0.5 < best.mean_auc <= 1
 
 
 def test_posting_idf_matches_spark_ml_idf(spark, sf):
