@@ -39,3 +39,20 @@ def parse_search_clicks(lines: DataFrame, line_col: str = "line") -> DataFrame:
                     field(F.col("_f"), 0).alias("query_time"), field(F.col("_f"), 1).alias("session"),
                     field(F.col("_f"), 2).alias("query"), as_int(3).alias("result_rank"),
                     as_int(4).alias("click_order"), field(F.col("_f"), 5).alias("url")))
+
+
+def query_report(clicks: DataFrame) -> DataFrame:
+    """Per search query: clicks, sessions, mean clicked rank and the url clicked
+    most (the smallest one, if several were).  A query loses one leading '['
+    and one trailing ']'.
+
+    Clicks are counted per url first, so a frequent query brings one row per url
+    and one per session to its final count.
+    """
+    asked = clicks.withColumn("query", F.regexp_replace("query", "^\\[|\\]\\z", ""))
+    urls = asked.groupBy("query", "url").agg(F.count(F.lit(1)).alias("n"), F.sum("result_rank").alias("ranks"), F.count("result_rank").alias("ranked"))
+    totals = urls.groupBy("query").agg(F.sum("n").alias("clicks"), (F.sum("ranks") / F.nullif(F.sum("ranked"), F.lit(0))).alias("mean_rank"),
+                                       F.min(F.struct((-F.col("n")).alias("n"), "url")).alias("top"))
+    sessions = asked.select("query", "session").distinct().groupBy("query").agg(F.count(F.lit(1)).alias("sessions"))
+    return totals.join(sessions, "query").select("query", "clicks", "sessions", "mean_rank", F.col("top.url").alias("top_url"),
+                                                 (-F.col("top.n")).alias("top_url_clicks"))

@@ -82,3 +82,13 @@ def term_frequency_rows(tf: DataFrame, key: str = "post_id") -> DataFrame:
     return (tf.select(key, F.posexplode(arr).alias("bucket", "term_count"))
             .where(F.col("term_count") > 0)
             .select(key, F.col("bucket").cast("int").alias("bucket"), "term_count"))
+
+
+def pay_by_category(posts: DataFrame) -> DataFrame:
+    """Adverts and their typical annual pay per category and experience.
+    Postings that differ in their id only are one advert."""
+    adverts = with_annual_salary(posts.select("slry", "title", "expr", "cate", "dscr").distinct())
+    pay = F.col("annual_salary")
+    return adverts.groupBy("cate", "expr").agg(
+        F.count(F.lit(1)).alias("adverts"), F.count(pay).alias("priced"), F.percentile(pay, 0.5).alias("median_pay"),
+        F.min(pay).alias("lowest_pay"), F.max(pay).alias("highest_pay"))

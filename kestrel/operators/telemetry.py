@@ -8,7 +8,11 @@ the same reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import field
@@ -59,21 +63,31 @@ def _inside(c: Column, low: float, high: float, sentinel: float) -> Column:
 
 
 def route_status(readings: DataFrame, wind: tuple[float, float] = (3.0, 12.0),
-                 power: tuple[float, float] = (-750.0, 3000.0), sentinel: float = SENTINEL) -> DataFrame:
+                 power: tuple[float, float] = (-750.0, 3000.0), sentinel: float = SENTINEL,
+                 dates: Sequence[str | datetime.date] | None = None) -> DataFrame:
     """Add ``status``: 'Normal' when wind speed and power lie in their
-    inclusive ranges and neither is the sentinel; NaN or NULL is abnormal."""
+    inclusive ranges and neither is the sentinel; NaN or NULL is abnormal.
+    With ``dates``, such as '2024/6/1' or '2024-06-01', readings of other days
+    are abnormal too."""
     ok = (_inside(F.col("wind_speed"), *wind, sentinel) & _inside(F.col("power"), *power, sentinel))
+    if dates is not None:
+        days = [d if isinstance(d, datetime.date) else datetime.date(*map(int, re.split("[-/]", d))) for d in dates]
+        ok = ok & F.to_date("ts").isin(days)
     return readings.withColumn("status", F.when(ok, F.lit("Normal")).otherwise(F.lit("Abnormal")))
 
 
+def hot_readings(routed: DataFrame, threshold: float = 25.0) -> DataFrame:
+    """Normal readings hotter than ``threshold``; NaN is not hot."""
+    return routed.where((F.col("status") == "Normal") & (F.col("temp") > threshold) & ~F.isnan("temp"))
+
+
 def overheat_alerts(routed: DataFrame, ts_col: str = "ts", threshold: float = 25.0, min_count: int = 6,
                     size: str = "30 seconds", slide: str = "5 seconds") -> DataFrame:
     """(fan_no, call_time, call_count): Normal readings hotter than
     ``threshold`` counted per turbine and sliding window; an alert when a
     window holds at least ``min_count`` of them.  Windows are epoch-aligned
     ``[start, end)`` and ``call_time`` is the window end."""
-    hot = routed.where((F.col("status") == "Normal") & (F.col("temp") > threshold) & ~F.isnan("temp"))
-    counts = (hot.groupBy("fan_no", F.window(ts_col, size, slide).alias("w"))
+    counts = (hot_readings(routed, threshold).groupBy("fan_no", F.window(ts_col, size, slide).alias("w"))
               .agg(F.count(F.lit(1)).alias("call_count")))
     return (counts.where(F.col("call_count") >= min_count)
             .select("fan_no", F.col("w.end").alias("call_time"), "call_count"))
@@ -100,3 +114,29 @@ def status_summary(routed: DataFrame) -> DataFrame:
             .select("fan_no", "readings", (F.col("readings") - F.col("abnormal")).alias("normal"), "abnormal",
                     (F.col("abnormal") / F.col("readings")).alias("abnormal_share")))
 
+
+def overheat_episodes(alerts: DataFrame, hot: DataFrame, size_seconds: int = 30, bucket_seconds: int = 300) -> DataFrame:
+    """One row per incident: the alerts of a turbine whose spans, the
+    ``size_seconds`` up to each call time, overlap or touch.
+
+    ``hot_readings`` and ``max_temp`` come from the readings of ``hot`` from the
+    start of the episode up to, not including, its end.  Readings find their
+    episode through buckets of time that both sides fall into, so no turbine's
+    readings are compared with all of its episodes.
+    """
+    span = F.expr(f"INTERVAL {size_seconds} SECONDS")
+    in_order = Window.partitionBy("fan_no").orderBy("call_time")
+    apart = F.coalesce(F.col("call_time") - span > F.lag("call_time").over(in_order), F.lit(True))
+    runs = alerts.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
+    episodes = runs.groupBy("fan_no", "run").agg(F.min("call_time").alias("first"), F.max("call_time").alias("episode_end"),
+                                                 F.count(F.lit(1)).alias("alert_count")).select(
+        "fan_no", (F.col("first") - span).alias("episode_start"), "episode_end", "alert_count")
+
+    def bucket(ts: str) -> Column:
+        return F.floor(F.unix_micros(ts) / (bucket_seconds * 1_000_000))
+
+    spread = episodes.withColumn("bucket", F.explode(F.sequence(bucket("episode_start"), bucket("episode_end"))))
+    inside = spread.join(hot.select("fan_no", "ts", "temp", bucket("ts").alias("bucket")), ["fan_no", "bucket"]).where(
+        "ts >= episode_start and ts < episode_end")
+    return inside.groupBy("fan_no", "episode_start", "episode_end", "alert_count").agg(
+        F.count(F.lit(1)).alias("hot_readings"), F.max("temp").alias("max_temp"))

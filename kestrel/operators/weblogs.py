@@ -135,3 +135,50 @@ def sum_lookup_counts(hits: DataFrame, request_col: str, count_col: str = "visit
                       total_col: str = "total_visits") -> DataFrame:
     """Total of the counts found for each request."""
     return hits.groupBy(request_col).agg(F.sum(count_col).cast("bigint").alias(total_col))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line of a file, however often it was delivered."""
+    return lines.dropDuplicates(["file_name", "line_no"])
+
+
+def timed_visits(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, url, ip, time) of access lines; visits whose time,
+    ``[01/May/2024:10:00:00 +0000]`` in fields 3 and 4, cannot be read are left out."""
+    f = F.col("_f")
+    stamp, offset = field(f, 3), field(f, 4)
+    readable = stamp.rlike("^\\[[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}(:[0-9]{2}){3}$") & offset.rlike("^[+-][0-9]{4}\\]$")
+    text = F.when(readable, F.concat(F.substring(stamp, 2, 20), F.substring(offset, 1, 5)))
+    return (lines.select("file_name", "line_no", split_fields(F.col("line"), " ").alias("_f")).where(F.size("_f") >= 7)
+            .select("file_name", "line_no", field(f, 6).alias("url"), field(f, 0).alias("ip"),
+                    F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ssZ")).alias("time"))
+            .where(F.col("time").isNotNull()))
+
+
+def visitor_sessions(visits: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of each ip: a visit more than ``gap`` after the one before it, in
+    (time, file_name, line_no) order, starts a new one.
+
+    Visits are only sorted within an hour of an ip.  What an hour has to know of
+    the hours before it, the last visit and the last start of a session, comes
+    from one row per ip and hour, so a crawler's visits spread over many tasks.
+    """
+    hours = visits.withColumn("hour", F.date_trunc("hour", "time"))
+    before = Window.partitionBy("ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    last_visit = hours.groupBy("ip", "hour").agg(F.max("time").alias("t")).select(
+        "ip", "hour", F.last("t").over(before).alias("last_visit"))
+    in_hour = Window.partitionBy("ip", "hour").orderBy("time", "file_name", "line_no")
+    previous = F.coalesce(F.lag("time").over(in_hour), F.col("last_visit"))
+    starts = previous.isNull() | (F.col("time") > previous + F.expr(f"INTERVAL {gap}"))
+    marked = hours.join(last_visit, ["ip", "hour"]).withColumn("start", F.when(starts, F.col("time"))).withColumn(
+        "start", F.max("start").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    last_start = marked.groupBy("ip", "hour").agg(F.max("start").alias("s")).select(
+        "ip", "hour", F.last("s", ignorenulls=True).over(before).alias("last_start"))
+    place = F.struct("time", "file_name", "line_no", "url")
+    # per url first, so that counting urls needs no list of them
+    urls = marked.join(last_start, ["ip", "hour"]).groupBy("ip", F.coalesce("start", "last_start").alias("session_start"), "url").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("first"), F.max(place).alias("last"))
+    return urls.groupBy("ip", "session_start").agg(
+        F.max("last").alias("last"), F.sum("n").alias("page_views"), F.count(F.lit(1)).alias("distinct_urls"), F.min("first").alias("first")).select(
+        "ip", "session_start", F.col("last.time").alias("session_end"), "page_views", "distinct_urls",
+        F.col("first.url").alias("entry_url"), F.col("last.url").alias("exit_url"))

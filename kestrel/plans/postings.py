@@ -132,3 +132,16 @@ def job_category_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def job_classifier_error(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and error rate of the job-category classifier."""
     return classification_error(job_category_classifier(spark, base_dir), "cate", "predicted_cate")
+
+
+def pay_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pay report: adverts and annual pay per category and experience."""
+    return P.pay_by_category(_posts(spark, base_dir))
+
+
+PAY_BY_CATEGORY_SQL = f"""
+SELECT cate, expr, CAST(count(*) AS BIGINT) AS adverts, CAST(count(pay) AS BIGINT) AS priced,
+       median(pay) AS median_pay, min(pay) AS lowest_pay, max(pay) AS highest_pay
+FROM (SELECT cate, expr, {_ANNUAL_EXPR} AS pay FROM (SELECT DISTINCT slry, title, expr, cate, dscr FROM job_posts))
+GROUP BY cate, expr
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,3 +174,21 @@ SELECT fan_no, CAST(count(*) AS BIGINT) AS readings,
 FROM ({ROUTE_TURBINE_STATUS_SQL}) GROUP BY fan_no
 """
 
+
+def overheat_episodes(spark: SparkSession, base_dir: str, dates: Sequence[str] | None = None) -> DataFrame:
+    """Overheating incidents: alerts of a turbine that overlap or touch, as one
+    row.  With ``dates``, only readings of these days count."""
+    routed = T.route_status(T.parse_readings(load_table(spark, base_dir, "turbine_feed")), dates=dates)
+    return T.overheat_episodes(T.overheat_alerts(routed), T.hot_readings(routed))
+
+
+OVERHEAT_EPISODES_SQL = f"""
+WITH a AS (SELECT *, lag(call_time) OVER (PARTITION BY fan_no ORDER BY call_time) AS p FROM ({OVERHEAT_ALERTS_SQL})),
+r AS (SELECT *, sum(CASE WHEN call_time - INTERVAL 30 SECOND <= p THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY fan_no ORDER BY call_time) AS run FROM a),
+e AS (SELECT fan_no, min(call_time) - INTERVAL 30 SECOND AS episode_start, max(call_time) AS episode_end,
+             CAST(count(*) AS BIGINT) AS alert_count FROM r GROUP BY fan_no, run)
+SELECT e.*, CAST(count(*) AS BIGINT) AS hot_readings, max(h.temp) AS max_temp
+FROM e JOIN ({ROUTE_TURBINE_STATUS_SQL}) h ON h.fan_no = e.fan_no AND h.ts >= episode_start AND h.ts < episode_end
+WHERE h.status = 'Normal' AND h.temp > 25 AND NOT isnan(h.temp) GROUP BY ALL
+"""

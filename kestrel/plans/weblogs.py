@@ -215,3 +215,46 @@ FROM (SELECT file_name, line_no, {_split_sql('line', 'chr(9)', chr(9))} AS f
       FROM log_lines WHERE file_name LIKE 'search/%')
 WHERE len(f) = 6
 """
+
+
+def search_query_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What people search for and what they click: one row per query."""
+    return L.query_report(L.parse_search_clicks(W.distinct_lines(_prefixed(spark, base_dir, "search/"))))
+
+
+SEARCH_QUERY_REPORT_SQL = f"""
+WITH c AS (
+  SELECT regexp_replace(regexp_replace(query, '^\\[', ''), '\\]$', '') AS query, session, result_rank, url
+  FROM (SELECT DISTINCT ON (file_name, line_no) * FROM ({SEARCH_CLICKS_PARSED_SQL}))),
+u AS (SELECT query, url, count(*) AS n FROM c GROUP BY query, url),
+t AS (SELECT query, url, n, row_number() OVER (PARTITION BY query ORDER BY n DESC, url) AS k FROM u)
+SELECT c.query, CAST(count(*) AS BIGINT) AS clicks, CAST(count(DISTINCT session) AS BIGINT) AS sessions,
+       avg(result_rank) AS mean_rank, any_value(t.url) AS top_url, CAST(any_value(t.n) AS BIGINT) AS top_url_clicks
+FROM c JOIN t ON c.query = t.query AND t.k = 1 GROUP BY c.query
+"""
+
+
+def visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions of every visitor address over all files and servers."""
+    lines = W.distinct_lines(W.access_lines(load_table(spark, base_dir, "log_lines")))
+    return W.visitor_sessions(W.timed_visits(lines))
+
+
+VISITOR_SESSIONS_SQL = f"""
+WITH v AS (
+  SELECT file_name, line_no, f[7] AS url, f[1] AS ip,
+         try_strptime(substr(f[4], 2), '%d/%b/%Y:%H:%M:%S') - to_minutes(
+           CAST(f[5][1] || '1' AS INTEGER) * (60 * CAST(f[5][2:3] AS INTEGER) + CAST(f[5][4:5] AS INTEGER))) AS t
+  FROM (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, {_split_sql('line', "' '", ' ')} AS f
+        FROM log_lines WHERE file_name LIKE '%.log')
+  WHERE len(f) >= 7 AND regexp_matches(f[4], '^\\[[0-9]{{2}}/[A-Z][a-z]{{2}}/[0-9]{{4}}(:[0-9]{{2}}){{3}}$')
+    AND regexp_matches(f[5], '^[+-][0-9]{{4}}\\]$')),
+s AS (
+  SELECT *, sum(CASE WHEN t <= p + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+              OVER (PARTITION BY ip ORDER BY t, file_name, line_no ROWS UNBOUNDED PRECEDING) AS k
+  FROM (SELECT *, lag(t) OVER (PARTITION BY ip ORDER BY t, file_name, line_no) AS p FROM v WHERE t IS NOT NULL))
+SELECT ip, min(t) AS session_start, max(t) AS session_end, CAST(count(*) AS BIGINT) AS page_views,
+       CAST(count(DISTINCT url) AS BIGINT) AS distinct_urls,
+       first(url ORDER BY t, file_name, line_no) AS entry_url, last(url ORDER BY t, file_name, line_no) AS exit_url
+FROM s GROUP BY ip, k
+"""
