@@ -142,7 +142,7 @@ def archive_telemetry_by_status(spark: SparkSession, base_dir: str,
     latest = T.latest_per_key(routed.select("key", "msg_offset", "fan_no", "status", "temp", "value"))
     target = archive_dir or os.path.join(new_work_dir(spark, "telemetry_archive"), "archive")
     archive = ChangeLog(spark, target, ["key"], order_by="msg_offset", partition_by=["status"])
-    archive.append(latest)
+    archive.write(latest)
     return archive.current().select("key", "fan_no", "status", "temp", "value")
 
 

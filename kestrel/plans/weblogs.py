@@ -156,13 +156,14 @@ SELECT url, CAST(sum(visits) AS BIGINT) AS total_visits FROM ({VISIT_COUNTS_SQL}
 
 def user_agent_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Access-log lines per user-agent string."""
-    lines = W.access_lines(load_table(spark, base_dir, "log_lines"))
+    lines = W.distinct_lines(W.access_lines(load_table(spark, base_dir, "log_lines")))
     return W.user_agent_counts(W.extract_user_agents(lines))
 
 
 USER_AGENT_COUNTS_SQL = f"""
 SELECT f[6] AS user_agent, CAST(count(*) AS BIGINT) AS line_count FROM (
-  SELECT {_split_sql('line', "'\"'", '"')} AS f FROM log_lines WHERE file_name LIKE '%.log')
+  SELECT {_split_sql('line', "'\"'", '"')} AS f
+  FROM (SELECT DISTINCT ON (file_name, line_no) line FROM log_lines WHERE file_name LIKE '%.log'))
 WHERE len(f) >= 6 AND length(f[6]) > 3
 GROUP BY f[6]
 """

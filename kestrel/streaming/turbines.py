@@ -27,10 +27,9 @@ ALERT_KEYS = ["fan_no", "call_time"]
 
 def store_alerts(store: ChangeLog, alerts: DataFrame, version: int) -> None:
     """Store alerts by (fan_no, call_time); known alerts keep their id and
-    new ones get the next ids in (call_time, fan_no) order."""
-    if store.is_committed(version):
-        return
-    current = store.current()
+    new ones get the next ids in (call_time, fan_no) order.  A replayed version
+    gives the same ids, as it starts from what was stored before it."""
+    current = store.current(before=version)
     if current is None:
         known = alerts.withColumn("id", F.lit(None).cast("int"))
         top = 0
@@ -41,7 +40,7 @@ def store_alerts(store: ChangeLog, alerts: DataFrame, version: int) -> None:
                       F.col("call_time"), "_seq")
     rows = (known.where(F.col("id").isNotNull())
             .unionByName(fresh.withColumn("id", (F.col("_seq") + F.lit(top)).cast("int")).drop("_seq")))
-    store.append(rows.select("id", "fan_no", "call_time", F.col("call_count").cast("bigint")), version)
+    store.write(rows.select("id", "fan_no", "call_time", F.col("call_count").cast("bigint")), version)
 
 
 def run_turbine_monitor(spark: SparkSession, feed: DataFrame, store_path: str, checkpoint: str,

@@ -16,27 +16,19 @@ from kestrel.sources.keyed_table import ChangeLog
 from kestrel.streaming.runner import dedupe_stage, run_to_end, start_foreach_batch
 
 def run_word_counter(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str,
-                     dedupe_delay: str = "10 minutes", available_now: bool = True,
-                     compact_every: int = 50) -> ChangeLog:
+                     dedupe_delay: str = "10 minutes", available_now: bool = True) -> ChangeLog:
     """All-time tokens per word, published as absolute totals keyed by word.
 
     Redelivered messages are dropped in a first stage; the second stage
     counts tokens per word in Spark's state store and appends the words whose
-    totals changed to a change log (compacted every ``compact_every``
-    batches).
+    totals changed to a change log.
     """
     messages = f"{table_path}_messages"
     dedupe_stage(feed, "msg_offset", "received_at", dedupe_delay, messages, f"{checkpoint}/dedupe", available_now)
     distinct = spark.readStream.schema(feed.schema).parquet(messages)
     totals = Wd.running_word_counts(Wd.word_tokens(distinct, dedupe=False))
     table = ChangeLog(spark, table_path, ["word"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, 2 * batch_id)
-        if batch_id % compact_every == compact_every - 1:
-            table.compact(2 * batch_id + 1)
-
-    query = start_foreach_batch(totals, handle, f"{checkpoint}/counts", "update", available_now)
+    query = start_foreach_batch(totals, table.write, f"{checkpoint}/counts", "update", available_now)
     if available_now:
         run_to_end(query)
     return table
@@ -67,7 +59,7 @@ class TopWordsJob:
         self._schema = None
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.board.append(Wd.top_words(batch, self.k), 2 * batch_id)
+        self.board.write(Wd.top_words(batch, self.k), batch_id)
 
     def run(self, feed: DataFrame, available_now: bool = True) -> None:
         self._schema = feed.schema

@@ -37,6 +37,21 @@ def test_gzip_lines_and_numbering(spark, scratch):
     assert sorted((r.line_no, r.line) for r in numbered.collect()) == [(1, "a,b,tcp"), (2, ",,"), (3, "c,d,udp")]
 
 
+def test_lines_of_a_file_read_in_blocks_are_numbered(spark, scratch):
+    files = {f"f{k}": [f"{i}" * (1 + i % 40) for i in range(k * 300)] for k in range(4)}
+    for name, lines in files.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n" * (name != "f2" and bool(lines)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        numbered = read_numbered_lines(spark, scratch)
+        got = {(os.path.basename(r.file_path), r.line_no, r.line) for r in numbered.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)}
+
+
 def test_parquet_csv_json_round_trips(spark, scratch):
     df = spark.createDataFrame([(1, 0.25, "x"), (2, None, "y")], "click_id long, is_attributed double, s string")
     pq = os.path.join(scratch, "pq")

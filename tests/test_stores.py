@@ -25,17 +25,17 @@ def test_archive_rerun_keeps_one_row_per_key(spark, sf, scratch):
     again = turbines.archive_telemetry_by_status(spark, base, archive_dir=target)
     assert sorted(tuple(r) for r in again.collect()) == first
     assert again.count() == again.select("key").distinct().count()
-    newest = sorted(d for d in os.listdir(target) if d.startswith("write="))[-1]
+    newest = max(d for d in os.listdir(target) if d.startswith("version="))
     assert {"status=Normal", "status=Abnormal"} <= set(os.listdir(os.path.join(target, newest)))
 
 
 def test_an_older_reading_never_replaces_a_newer_one(spark, scratch):
     archive = ChangeLog(spark, os.path.join(scratch, "a"), ["key"], order_by="msg_offset", partition_by=["status"])
     schema = "key string, msg_offset bigint, status string"
-    archive.append(spark.createDataFrame([("k", 9, "Normal"), ("only", None, "Normal")], schema))
-    archive.append(spark.createDataFrame([("k", 3, "Abnormal")], schema))
-    archive.compact(2)
-    archive.append(spark.createDataFrame([("k", 8, "Abnormal"), ("new", 1, "Abnormal")], schema))
+    archive.write(spark.createDataFrame([("k", 9, "Normal"), ("only", None, "Normal")], schema))
+    archive.write(spark.createDataFrame([("k", 3, "Abnormal")], schema))
+    archive = archive.compact(os.path.join(scratch, "b"))
+    archive.write(spark.createDataFrame([("k", 8, "Abnormal"), ("new", 1, "Abnormal")], schema))
     assert sorted((r.key, r.msg_offset, r.status) for r in archive.current().collect()) == [
         ("k", 9, "Normal"), ("new", 1, "Abnormal"), ("only", None, "Normal")]
 
@@ -44,10 +44,11 @@ def test_alert_ids_are_stable_and_new_alerts_take_the_next(spark, scratch):
     store = ChangeLog(spark, os.path.join(scratch, "alerts"), ["fan_no", "call_time"])
     schema = "fan_no string, call_time timestamp, call_count bigint"
     store_alerts(store, spark.createDataFrame([("WT2", _ts(70), 6), ("WT1", _ts(70), 6)], schema), 0)
-    store_alerts(store, spark.createDataFrame([("WT1", _ts(70), 7), ("WT1", _ts(75), 6)], schema), 1)
-    store_alerts(store, spark.createDataFrame([("WT9", _ts(5), 9)], schema), 1)
+    for _ in range(2):  # the second time as a replayed batch
+        store_alerts(store, spark.createDataFrame([("WT1", _ts(70), 7), ("WT1", _ts(75), 6)], schema), 1)
+    store_alerts(store, spark.createDataFrame([("WT9", _ts(5), 9)], schema), 2)
     got = sorted((r.id, r.fan_no, r.call_time.second, r.call_count) for r in store.current().collect())
-    assert got == [(1, "WT1", 10, 7), (2, "WT2", 10, 6), (3, "WT1", 15, 6)]
+    assert got == [(1, "WT1", 10, 7), (2, "WT2", 10, 6), (3, "WT1", 15, 6), (4, "WT9", 5, 9)]
 
 
 def test_alert_json_is_compact_with_keys_in_order(spark):

@@ -16,7 +16,7 @@ from kestrel.sources.keyed_table import ChangeLog
 from kestrel.sources.streams import stream_log_files
 from kestrel.sources.tables import load_table, stream_table
 from kestrel.streaming.turbines import run_turbine_monitor
-from kestrel.streaming.weblogs import TrafficCounter, run_keyed_counter, run_log_file_stream, visit_running_counts
+from kestrel.streaming.weblogs import TrafficCounter, run_keyed_counter, run_log_file_stream, user_agent_running_counts, visit_running_counts
 from kestrel.streaming.words import TopWordsJob, run_word_counter
 
 
@@ -143,21 +143,34 @@ def test_visit_counter_over_streamed_table_equals_batch(spark, sf, scratch):
     for step in _land_in_parts(spark, base, "log_lines", scratch, "line_no", parts=2):
         step()
         table = run_keyed_counter(spark, stream_table(spark, scratch, "log_lines"), visit_running_counts,
-                                  ["url", "ip"], os.path.join(scratch, "v"), os.path.join(scratch, "cp"),
-                                  compact_every=2)
+                                  ["url", "ip"], os.path.join(scratch, "v"), os.path.join(scratch, "cp"))
     cols = ["url", "ip", "visits"]
     assert _rows(table.current(), cols) == _rows(weblogs.visit_counts(spark, base), cols)
 
 
-def test_change_log_newest_row_wins_and_compaction_keeps_it(spark, scratch):
+def test_change_log_newest_row_wins_and_replays_change_nothing(spark, scratch):
     log = ChangeLog(spark, os.path.join(scratch, "log"), ["word"])
     schema = "word string, word_count bigint"
-    assert log.append(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    assert log.append(spark.createDataFrame([("a", 3)], schema), 2)
-    assert not log.append(spark.createDataFrame([("a", 99)], schema), 2)
-    log.compact(3)
-    log.append(spark.createDataFrame([("c", 5)], schema), 4)
-    assert _rows(log.current(), ["word", "word_count"]) == [("a", 3), ("b", 1), ("c", 5)]
+    assert log.current() is None
+    for version, rows in ((0, [("a", 1), ("b", 1)]), (11, [("a", 3)]), (2, [("a", 2)]), (11, [("a", 3)])):
+        log.write(spark.createDataFrame(rows, schema), version)
+    assert _rows(log.current(), ["word", "word_count"]) == [("a", 3), ("b", 1)]
+    assert _rows(log.current(before=11), ["word", "word_count"]) == [("a", 2), ("b", 1)]
+    smaller = log.compact(os.path.join(scratch, "small"))
+    smaller.write(spark.createDataFrame([("c", 5)], schema))
+    assert _rows(smaller.current(), ["word", "word_count"]) == [("a", 3), ("b", 1), ("c", 5)]
+
+
+def test_repeated_rows_are_one_line_of_a_user_agent(spark, sf, scratch):
+    base = sf("odd")
+    for step in _land_in_parts(spark, base, "log_lines", scratch, "line_no", parts=2):
+        step()
+        table = run_keyed_counter(spark, stream_table(spark, scratch, "log_lines"), user_agent_running_counts, ["user_agent"],
+                                  os.path.join(scratch, "v"), os.path.join(scratch, "cp"))
+    cols = ["user_agent", "line_count"]
+    assert _rows(table.current(), cols) == _rows(weblogs.user_agent_counts(spark, base), cols)
+    counts = load_table(spark, base, "log_lines").where("file_name like '%.log'")
+    assert counts.count() > counts.dropDuplicates(["file_name", "line_no"]).count()
 
 
 def test_turbine_monitor_on_arrival_time_equals_batch(spark, sf, scratch):
