@@ -51,6 +51,14 @@ def sliding_top_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return job.results().select("window_end", "rank", "word", "word_count")
 
 
+def trending_words_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trending-words job over the word feed: gaining words per window."""
+    table, checkpoint = _dirs(spark, "trending_words")
+    job = SWd.TrendingWordsJob(spark, table, checkpoint)
+    job.run(stream_table(spark, base_dir, "word_feed"))
+    return job.results()
+
+
 def user_agent_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running user-agent counts over the streamed log lines: final table."""
     table, checkpoint = _dirs(spark, "user_agents")

@@ -90,3 +90,23 @@ def running_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 RUNNING_WORD_COUNTS_SQL = f"""
 SELECT word, CAST(count(*) AS BIGINT) AS word_count FROM ({_TOKENS_SQL}) GROUP BY word
 """
+
+
+def trending_words(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The words that gained most on the five minutes before (batch form of the
+    streaming job).  Nothing comes before the first window, so it has no rows."""
+    counts = Wd.message_word_counts(load_table(spark, base_dir, "word_feed").dropDuplicates(["msg_offset"]))
+    first = counts.agg(F.min("window_end")).first()[0]
+    return Wd.gaining_words(counts, first, k=k)
+
+
+TRENDING_WORDS_SQL = """
+WITH m AS (SELECT DISTINCT msg_offset, sentence, (epoch_us(received_at) // 300000000 + 1) * 300000000 AS e FROM word_feed),
+c AS (SELECT e, word, count(*) AS n FROM (SELECT e, unnest(string_split(sentence, ' ')) AS word FROM m) WHERE word <> '' GROUP BY e, word),
+g AS (SELECT c.e, c.word, c.n, coalesce(p.n, 0) AS b FROM c LEFT JOIN c p ON p.word = c.word AND p.e = c.e - 300000000),
+r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY n - b DESC, word) AS k FROM g
+      WHERE n > b AND e > (SELECT min(e) FROM m))
+SELECT make_timestamp(e) AS window_end, CAST(k AS INTEGER) AS rank, word, CAST(n AS BIGINT) AS word_count,
+       CAST(b AS BIGINT) AS previous_count
+FROM r WHERE k <= 5
+"""

@@ -8,6 +8,8 @@ with the batch id so a replay changes nothing.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from kestrel.operators import words as Wd
 from kestrel.sources.keyed_table import ChangeLog
 from kestrel.streaming.runner import dedupe_stage, run_to_end, start_foreach_batch
 
+
 def run_word_counter(spark: SparkSession, feed: DataFrame, table_path: str, checkpoint: str,
                      dedupe_delay: str = "10 minutes", available_now: bool = True) -> ChangeLog:
     """All-time tokens per word, published as absolute totals keyed by word.
@@ -96,3 +99,52 @@ class TopWordsJob:
         ranked = self.results()
         newest = ranked.agg(F.max("window_end").alias("window_end"))
         return ranked.join(newest, "window_end", "left_semi").select("rank", "word", "word_count")
+
+
+class TrendingWordsJob:
+    """The words that gained most on the window before, for windows that follow
+    one another.
+
+    Redelivered messages are dropped in a first stage.  The second counts words
+    per window in Spark's state store, which gives out a window once, when the
+    watermark has passed its end.  Its counts are stored and carried into the
+    window after it, which may come in the same micro-batch, in a later one or
+    after a restart.  ``results()`` adds the windows that are still open, as they
+    stand.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str, checkpoint: str, size: str = "5 minutes", k: int = 5,
+                 lateness: str = "10 minutes"):
+        self.spark, self.checkpoint, self.size, self.k, self.lateness = spark, checkpoint, size, k, lateness
+        self.messages = f"{table_path}_messages"
+        self.counts = ChangeLog(spark, f"{table_path}_counts", ["window_end", "word"])
+        self.board = ChangeLog(spark, table_path, ["window_end", "rank"])
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.counts.write(batch, batch_id)
+        begin, end = batch.agg(F.min("window_end"), F.max("window_end")).first()
+        known = self.counts.current(before=batch_id + 1)
+        first = known.agg(F.min("window_end")).first()[0]
+        carried = known.where(F.col("window_end").between(F.lit(begin) - F.expr(f"INTERVAL {self.size}"), F.lit(end)))
+        just_before = begin - datetime.timedelta(microseconds=1)
+        self.board.write(Wd.gaining_words(carried, max(first, just_before), self.size, self.k), batch_id)
+
+    def run(self, feed: DataFrame, available_now: bool = True) -> None:
+        dedupe_stage(feed, "msg_offset", "received_at", self.lateness, self.messages, f"{self.checkpoint}/dedupe", available_now)
+        distinct = self.spark.readStream.schema(feed.schema).parquet(self.messages)
+        counts = Wd.message_word_counts(distinct, self.size, watermark=self.lateness)
+        query = start_foreach_batch(counts, self._handle, f"{self.checkpoint}/windows", "append", available_now)
+        if available_now:
+            run_to_end(query)
+
+    def results(self) -> DataFrame:
+        """The gaining words of all windows, the last of which count as complete."""
+        messages, known = self.spark.read.parquet(self.messages), self.counts.current()
+        if known is None:
+            counts = Wd.message_word_counts(messages, self.size)
+            return Wd.gaining_words(counts, counts.agg(F.min("window_end")).first()[0], self.size, self.k)
+        last = known.agg(F.max("window_end")).first()[0]
+        recent = Wd.message_word_counts(messages.where(F.col("received_at") >= F.lit(last) - F.expr(f"INTERVAL {self.size}")), self.size)
+        still_open = Wd.gaining_words(recent, last, self.size, self.k)
+        board = self.board.current()
+        return still_open if board is None else board.select(still_open.columns).unionByName(still_open)

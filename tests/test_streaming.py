@@ -3,6 +3,7 @@ files, the job stops and restarts from its checkpoint, and batches replay."""
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import time
@@ -17,7 +18,7 @@ from kestrel.sources.streams import stream_log_files
 from kestrel.sources.tables import load_table, stream_table
 from kestrel.streaming.turbines import run_turbine_monitor
 from kestrel.streaming.weblogs import TrafficCounter, run_keyed_counter, run_log_file_stream, user_agent_running_counts, visit_running_counts
-from kestrel.streaming.words import TopWordsJob, run_word_counter
+from kestrel.streaming.words import TopWordsJob, TrendingWordsJob, run_word_counter
 
 
 def _rows(df, cols):
@@ -80,6 +81,34 @@ def test_reading_the_leaderboard_between_arrivals_changes_nothing(spark, sf, scr
     assert _rows(job.results(), cols) == _rows(words.sliding_top_words(spark, base), cols)
 
 
+def test_trending_words_equal_batch_after_several_stops(spark, sf, scratch):
+    base = sf("sf0.001")
+    job = lambda: TrendingWordsJob(spark, os.path.join(scratch, "board"), os.path.join(scratch, "cp"))
+    for step in _land_in_parts(spark, base, "word_feed", scratch, "received_at", parts=4):
+        step()
+        job().run(stream_table(spark, scratch, "word_feed"))
+        job().results().collect()
+    cols = ["window_end", "rank", "word", "word_count", "previous_count"]
+    got = _rows(job().results(), cols)
+    assert got and got == _rows(words.trending_words(spark, base), cols)
+    assert job().board.current().count() > 0
+
+
+def test_words_start_from_nothing_after_a_window_without_messages(spark, scratch):
+    """Made-up messages; minute 0 has one without words, minutes 10 to 14 none."""
+    start = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    feed = [(0, " "), (5, "b a a"), (6, "a"), (15, "a b"), (20, "a b b c"), (60, "end"), (75, "end of  it")]
+    job = TrendingWordsJob(spark, os.path.join(scratch, "board"), os.path.join(scratch, "cp"), lateness="5 minutes")
+    folder = os.path.join(scratch, "word_feed.parquet")
+    for i, (minute, sentence) in enumerate(feed):
+        rows = [(i, start + dt.timedelta(minutes=minute), sentence)] * 2
+        spark.createDataFrame(rows, "msg_offset long, received_at timestamp, sentence string").coalesce(1).write.mode("append").parquet(folder)
+        job.run(stream_table(spark, scratch, "word_feed"))
+    got = [(round((r.window_end.astimezone(dt.timezone.utc) - start).total_seconds() / 60), *r[1:]) for r in job.results().collect()]
+    assert sorted(got) == [(10, 1, "a", 3, 0), (10, 2, "b", 1, 0), (20, 1, "a", 1, 0), (20, 2, "b", 1, 0), (25, 1, "b", 2, 1), (25, 2, "c", 1, 0),
+                           (65, 1, "end", 1, 0), (80, 1, "end", 1, 0), (80, 2, "it", 1, 0), (80, 3, "of", 1, 0)]
+
+
 def _write(path, lines):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     data = ("\n".join(lines) + "\n").encode()
