@@ -78,7 +78,7 @@ def _left_out(containers, texts, marks: list[str], articles: list[int]) -> set[i
     for i, (parent, _, _) in enumerate(containers):
         silent.append(marks[i] == "silent" or parent >= 0 and silent[parent])
         comments.append(marks[i] == "comments" or parent >= 0 and comments[parent])
-    for box, text, link in texts:
+    for box, text, link, _ in texts:
         if not link and not silent[box]:
             while box >= 0:
                 size[box] += len(text)
@@ -98,9 +98,10 @@ def _left_out(containers, texts, marks: list[str], articles: list[int]) -> set[i
     return out
 
 
-def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, str, bool]]]:
+def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, str, bool, bool]]]:
     """Containers as (parent, path, is an article by name) and runs of text as
-    (container, text, is in a link); parts around the article are left out.
+    (container, text, is in a link, stands apart from the text before); parts
+    around the article are left out.
 
     Every element ends at its end tag, with its parent, or where the next block
     (after p) or item starts.
@@ -108,13 +109,18 @@ def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, s
     containers, texts = [(-1, "", False)], []
     reasons, articles = [""], []  # why each container may be left out; the article and main elements
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # open blocks: tag, container, in the article, in a link
-    at, link, pieces, endless = 0, False, [], set()
+    at, link, pieces, endless, apart = 0, False, [], set(), True
 
-    def flush():
-        text = " ".join(html.unescape("".join(pieces)).split())
+    def flush(inline=False):
+        """End a run of text; an inline end does not part it from the next one."""
+        nonlocal apart
+        read = html.unescape("".join(pieces))
+        text = " ".join(read.split())
         pieces.clear()
         if text:
-            texts.append((stack[-1][1], text, link))
+            texts.append((stack[-1][1], text, link, apart or read[0].isspace()))
+            apart = False
+        apart = apart or not inline or read[-1:].isspace()
 
     def close(i):
         nonlocal link
@@ -128,7 +134,7 @@ def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, s
         if not tag:
             continue
         if tag in RAW:
-            flush()
+            flush(inline=tag in ("script", "style"))
             if not token[1] and tag not in endless:
                 end = RAW[tag].search(page, at)
                 if end:
@@ -140,7 +146,7 @@ def read_page(page: str) -> tuple[list[tuple[int, str, bool]], list[tuple[int, s
             continue
         block = tag in BLOCKS
         if block or tag == "a" or tag in SILENT:
-            flush()
+            flush(inline=tag == "a")
             if tag == "a":
                 link = not token[1]
         if token[1]:
@@ -191,7 +197,7 @@ def _widened(containers, texts, boxes: set[int]) -> set[int]:
     running text of the page or, in an article or main element, of the
     outermost of these."""
     size = [0] * len(containers)
-    for box, text, link in texts:
+    for box, text, link, _ in texts:
         while box >= 0 and not link:
             size[box] += len(text)
             box = containers[box][0]
@@ -217,7 +223,7 @@ def best_container(containers, texts) -> tuple[int, float]:
     title or a part beside it is not lost.
     """
     score = [0.0] * len(containers)
-    for box, text, link in texts:
+    for box, text, link, _ in texts:
         weight = 0.0 if link else float(len(text))
         share = 1.0
         while box >= 0:
@@ -235,13 +241,13 @@ def main_text(page: str, path: str | None) -> str:
     chosen = {i for i, c in enumerate(containers) if c[1] == path}
     for attempt in (_widened(containers, texts, chosen), {best_container(containers, texts)[0]}):
         out = []
-        for box, text, _ in texts:
+        for box, text, _, apart in texts:
             while box >= 0 and box not in attempt:
                 box = containers[box][0]
             if box >= 0:
-                out.append(text)
+                out.append(f" {text}" if apart and out else text)
         if out:
-            return " ".join(out)
+            return "".join(out)
     return ""
 
 

@@ -61,7 +61,7 @@ def forward(model: dict, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list
     return e / e.sum(axis=1, keepdims=True), hidden, where
 
 
-def train(rows: np.ndarray, target: np.ndarray, classes: int, epochs: int = 6, batch: int = 64, rate: float = 0.004) -> dict:
+def train(rows: np.ndarray, target: np.ndarray, classes: int, epochs: int = 1, batch: int = 64, rate: float = 0.004) -> dict:
     """Fit the network with Adam on cross-entropy; seeded, so repeatable."""
     rng = np.random.default_rng(3)
     model = {"embed": rng.normal(0, 0.5, (256, DEPTH)), "out": rng.normal(0, 0.2, (FILTERS * len(WIDTHS), classes)), "bias": np.zeros(classes)}
@@ -96,19 +96,14 @@ def train(rows: np.ndarray, target: np.ndarray, classes: int, epochs: int = 6, b
     return model
 
 
-def _training_windows(batches, per_text: int):
+def _training_windows(batches):
+    """All windows of each labelled text."""
     for batch in batches:
-        ids, langs = batch.column("doc_id").to_pylist(), batch.column("label").to_pylist()
-        out = []
         for first, data, offsets in pieces(batch.column("text")):
             rows, owner = windows(data, offsets)
-            begin = np.searchsorted(owner, np.arange(len(offsets)))
-            for i in range(len(offsets) - 1):
-                n = begin[i + 1] - begin[i]
-                for k in sorted({int(j * n / per_text) for j in range(per_text)}) if n else ():
-                    out.append((ids[first + i], langs[first + i], rows[begin[i] + k].tobytes()))
-        yield pa.record_batch([pa.array([x[j] for x in out], t) for j, t in enumerate((pa.int64(), pa.string(), pa.binary()))],
-                              names=["doc_id", "label", "window"])
+            owner = pa.array(owner + first)
+            yield pa.record_batch([batch.column("doc_id").take(owner), batch.column("label").take(owner), pa.array([r.tobytes() for r in rows], pa.binary())],
+                                  names=["doc_id", "label", "window"])
 
 
 def _identify(batches, model, names):
@@ -134,14 +129,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, train_rows: int = 3
     """Predict the language of the whole texts of ``docs`` (doc_id, text).
 
     ``labelled`` (doc_id, text, label) holds texts of known language; at most
-    ``train_rows`` of them, chosen by hash of doc_id, are learned from.
-    Returns one row per input row: ``doc_id``, ``lang_pred`` (a label seen in
+    ``train_rows`` of them, chosen by hash of doc_id, are learned from, each with
+    its whole text.  Returns one row per input row: ``doc_id``, ``lang_pred`` (a label seen in
     training) and ``score`` (its mean probability).  Texts that are null or
     have no letter get ``und`` and 0, and so do all texts if there was nothing
     to learn from.
     """
     sample = bounded_sample(labelled.where("label is not null and text is not null"), "doc_id", train_rows).select(
-        "doc_id", "label", "text").mapInArrow(partial(_training_windows, per_text=2), "doc_id long, label string, window binary").toPandas()
+        "doc_id", "label", "text").mapInArrow(_training_windows, "doc_id long, label string, window binary").toPandas()
     sample = sample.sort_values(["doc_id", "label", "window"])
     names = sorted(sample.label.unique())
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

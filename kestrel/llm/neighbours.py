@@ -60,6 +60,9 @@ def _vectors(ids, column):
     sizes = np.diff(column.offsets.to_numpy())
     values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
     begin = np.cumsum(sizes) - sizes
+    # the cosine does not depend on the length, but squares of extreme components overflow
+    largest = np.maximum.reduceat(np.abs(values), begin) if len(begin) else np.zeros(0)
+    values /= np.repeat(np.where((largest > 1e100) | (largest < 1e-100), largest, 1.0), sizes)
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         yield ids[rows], values[begin[rows][:, None] + np.arange(size)]
@@ -130,7 +133,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, nearest
     first and ties by vec_id; a query does not find rows of its own vec_id.
     Vectors that are null, empty or zero or hold null or non-finite components
-    take no part, nor do rows without vec_id; vectors of other lengths than
+    take no part, nor do rows without vec_id.  Queries of one vec_id are one query,
+    with the smallest of their vectors, and a vec_id is found once; vectors of other lengths than
     the query's are not compared with it.
     """
     def usable(df):
@@ -138,13 +142,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return df.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
-    queries = usable(queries)
+    queries = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
     # a stated number of partitions, so that small blocks are not merged into one task
     asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).repartition(blocks, "block").groupBy("block").applyInArrow(
         _probed, "size long, block long, query_ids binary, queries binary, probes binary")
     index = usable(vectors).mapInArrow(_indexed, "size long, ids binary, vectors binary, buckets binary")
     met = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(asked, ["size", "block"])
-    best = met.mapInArrow(partial(_nearest, k=k), "query_id long, vec_id long, score double")
+    best = met.mapInArrow(partial(_nearest, k=k), "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(
+        F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -51,12 +51,13 @@ def best_fit(sizes: np.ndarray, capacities: tuple[int, ...], cost) -> tuple[np.n
     return bin_of, offset, ordered[np.searchsorted(ordered, np.array(used, np.int64))] if used else np.zeros(0, np.int64)
 
 
-def _pack_block(table: pa.Table, capacities: tuple[int, ...], overhead: int) -> pa.Table:
-    rows = table.to_pandas().sort_values(["n_tokens", "doc_id", "start"], ascending=[False, True, True])
-    bins, offset, length = best_fit(rows.n_tokens.to_numpy(), capacities, lambda c: c + overhead)
+def _pack_block(table: pa.Table, capacities: tuple[int, ...], overhead: int, attention: int) -> pa.Table:
+    rows = table.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+    # attention compares all tokens of a sequence, so its cost grows with the square of the length
+    bins, offset, length = best_fit(rows.column("n_tokens").to_numpy(), capacities, lambda c: overhead + c + c * c / attention)
     return pa.table({
-        "doc_id": pa.array(rows.doc_id, pa.int64(), from_pandas=True), "start": pa.array(rows.start, pa.int64()),
-        "n_tokens": pa.array(rows.n_tokens, pa.int64()), "sequence_id": pa.array((rows.block.to_numpy() << 32) + bins, pa.int64()),
+        "doc_id": rows.column("doc_id"), "start": rows.column("start"), "n_tokens": rows.column("n_tokens"),
+        "sequence_id": pa.array((rows.column("block").to_numpy() << 32) + bins, pa.int64()),
         "offset": pa.array(offset, pa.int64()), "sequence_length": pa.array(length[bins], pa.int64())})
 
 
@@ -65,16 +66,17 @@ def count_tokens(text) -> F.Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def pack_sequences(docs: DataFrame, capacities: tuple[int, ...] = (512, 1024, 2048, 4096), overhead: int = 16,
-                   tokens=count_tokens) -> DataFrame:
+def pack_sequences(docs: DataFrame, capacities: tuple[int, ...] = (512, 1024, 2048, 4096), overhead: int = 64,
+                   attention: int = 32_768, tokens=count_tokens) -> DataFrame:
     """Place the whole texts of ``docs`` (doc_id, text) in sequences.
 
     A text longer than the largest capacity is cut into pieces of that length
     and a rest.  Returns one row per piece: ``doc_id``, ``start`` (its first
     token in the text), ``n_tokens``, ``sequence_id``, ``offset`` in the
     sequence and ``sequence_length`` (one of ``capacities``).  ``tokens``
-    counts the tokens of a text column; ``overhead`` is what a sequence costs
-    besides its length.  Null texts and texts without tokens have no piece.
+    counts the tokens of a text column.  A sequence of c tokens costs ``overhead``
+    + c + c * c / ``attention``, so neither the shortest nor the longest is always
+    the cheapest to open.  Pieces of texts without doc_id have none either.  Null texts and texts without tokens have no piece.
     Repeated rows are packed as often as they occur.
     """
     largest = max(capacities)
@@ -85,5 +87,5 @@ def pack_sequences(docs: DataFrame, capacities: tuple[int, ...] = (512, 1024, 20
     cut = cut.select("doc_id", (F.col("k") * largest).alias("start"), F.least(F.col("n") - F.col("k") * largest, F.lit(largest)).alias("n_tokens"),
                      F.pmod(F.xxhash64("doc_id", "k"), F.lit(blocks)).alias("block"))
     return cut.groupBy("block").applyInArrow(
-        lambda table: _pack_block(table, tuple(capacities), overhead),
+        lambda table: _pack_block(table, tuple(capacities), overhead, attention),
         "doc_id long, start long, n_tokens long, sequence_id long, offset long, sequence_length long")

@@ -177,6 +177,8 @@ def test_main_text_of_a_rich_page(spark):
     ("<body><div><nav>Menu</div><div>One two</div>", "One two"),
     ("<article>One <svg/>two<p><svg><text>Chart</svg></article>", "One two"),
     ("<article>One <a href='x''>two</a></article>", "One two"),
+    ("<article>See <a>this page</a>, or (<a>that</a>).<p>o<a>n</a>e<a> two</a>three</article>", "See this page, or (that). one twothree"),
+    ("<article>One<script>x</script>two<a>\n</a>three<br>four<a>&nbsp;five</a></article>", "Onetwo three four five"),
 ])
 def test_left_out_parts_end(page, text):
     # made-up pages
@@ -237,6 +239,22 @@ def test_packing_places_every_token_once(spark, docs, texts):
         assert s.sequence_length.iloc[0] == min(c for c in (64, 256, 1024) if c >= s.n_tokens.sum())
 
 
+def test_packing_keeps_large_and_missing_ids_and_opens_several_lengths(spark):
+    ids = [2 ** 60 + 1, 2 ** 60 + 3, None]
+    rows = [(i, "w " * n) for i in ids for n in (3, 900, 1500, 3000)]
+    got = packing.pack_sequences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_tokens) for r in got) == sorted((str(i), len(t.split())) for i, t in rows)
+    length = {r.sequence_id: r.sequence_length for r in got}
+    assert len(set(length.values())) > 1
+
+
+def test_repeated_and_extreme_vectors_are_found_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1e200, 1e199]), (2, [1e-200, 1e-200]), (3, [0.0, -5.0]), (3, [0.0, -5.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(df, df.where("vec_id = 0"), 5).collect()
+    assert sorted((r["rank"], r.vec_id, round(r.score, 4)) for r in got) == [(1, 1, 0.995), (2, 2, 0.7071), (3, 3, 0.0)]
+
+
 def test_models_on_made_up_languages(spark):
     rng = random.Random(6)
     stock = {"aa": "kamo tiru sena".split(), "bb": "strolk gnapf wurt".split()}

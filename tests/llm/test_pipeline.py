@@ -56,5 +56,16 @@ def test_stages_take_empty_tables_and_repeated_rows(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
     twice = docs.where("doc_id = 7 or doc_id is null")
-    assert corpus_pipeline.cut_repeats(spark, twice, folder).count() == 3
-    assert corpus_pipeline.keep_one_of_each(spark, twice, folder).count() == 1
+    for stage in (corpus_pipeline.cut_repeats, corpus_pipeline.keep_one_of_each):
+        assert {r.doc_id for r in stage(spark, twice, folder).collect()} == {7, None} and stage(spark, twice, folder).count() == 2
+
+
+def test_documents_that_share_a_doc_id_or_have_none_are_kept(spark, corpus, tmp_path):
+    folder, texts = corpus
+    ids = (1, 1, 1, None, None, 2)
+    rows = [(i, texts[10 + k], "en", None, 0, None, None, None, None) for k, i in enumerate(ids)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        assert sorted(r.text for r in stage(spark, docs, folder).collect()) == sorted(r[1] for r in rows)
+    assert {r.text for r in corpus_pipeline.mix_languages(spark, docs, folder).collect()} <= {r[1] for r in rows}
