@@ -6,8 +6,6 @@ A table folder holds one Parquet file (or folder) per table, named
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -121,8 +119,5 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(base_dir, name)
-    if "://" not in path and not os.path.isdir(path):
-        # A single-file table: watch its folder for files of that name.
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
-    return reader.parquet(path)
+    # As a pattern, the name of a single-file table can be watched like a folder.
+    return reader.parquet(f"{table_path(base_dir, name)[:-1]}[t]")
