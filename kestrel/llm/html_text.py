@@ -15,11 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.storage import stored
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 _IS_ARTICLE = re.compile(r">(?:article|main)(?:\.[^>]*)?\Z")
 
+#: The pages of a host are dealt to so many tasks.
+SHARES = 16
+
 #: Elements whose content is not read as HTML: they end at their first end tag.
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "noscript", "iframe", "noembed", "noframes", "textarea", "title")}
 #: Elements whose content is never text of the page.
@@ -283,6 +288,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = pages.select("host", "html").mapInArrow(_votes, "host string, path string, score double")
     won = votes.groupBy("host", "path").agg(F.sum("score").alias("score")).groupBy("host").agg(
         F.max_by("path", F.struct("score", "path")).alias("path"))
+    # one short row per host and share: once stored, Spark knows whether they are few enough
+    # to go to the pages; if not, a large host's pages still meet them in several tasks
+    won = stored(won, "host-paths").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    pages = pages.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SHARES)).cast("int"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(won, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return pages.join(won, ["host", "share"], "left").select("page_id", "url", "html", "path").mapInArrow(
         _texts, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
