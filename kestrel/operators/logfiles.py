@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import field, last_field, split_fields
@@ -56,3 +56,37 @@ def query_report(clicks: DataFrame) -> DataFrame:
     sessions = asked.select("query", "session").distinct().groupBy("query").agg(F.count(F.lit(1)).alias("sessions"))
     return totals.join(sessions, "query").select("query", "clicks", "sessions", "mean_rank", F.col("top.url").alias("top_url"),
                                                  (-F.col("top.n")).alias("top_url_clicks"))
+
+
+def _median_of_others(ordered: Column, own: Column) -> Column:
+    """The median of a sorted array without one entry equal to ``own``."""
+    others = F.size(ordered) - 1
+    place = F.array_position(ordered, own) - 1
+
+    def entry(i: Column) -> Column:
+        return F.get(ordered, (i + (i >= place).cast("int")).cast("int")).cast("double")
+
+    return F.when(others > 0, (entry(F.floor((others - 1) / 2)) + entry(F.floor(others / 2))) / 2)
+
+
+def daily_senders(lines: DataFrame) -> DataFrame:
+    """Bytes and different targets of every network address and UTC day, beside
+    the medians of its other days.
+
+    A flow line reads time in Unix seconds, source, target, port, bytes and
+    application; lines without one of the first three or the bytes are left
+    out.  Flows are summed per target first, so a scanning or busy address
+    reaches its daily row in parts.  A day whose bytes exceed a long has null.
+    """
+    f = F.col("_f")
+    flows = lines.select(split_fields(F.col("line"), ",").alias("_f")).where(F.size(f) >= 5).select(
+        field(f, 0).alias("time"), field(f, 1).alias("source"), field(f, 2).alias("target"), field(f, 4).alias("bytes")).where(
+        (F.col("source") != "") & (F.col("target") != "") & F.col("time").rlike(r"\A[0-9]{1,10}\z") & F.col("bytes").rlike(r"\A[0-9]{1,18}\z"))
+    day = F.to_date(F.timestamp_seconds(F.col("time").try_cast("long")))
+    days = flows.groupBy("source", day.alias("day"), "target").agg(F.try_sum(F.col("bytes").try_cast("long")).alias("bytes")).groupBy(
+        "source", "day").agg(F.try_sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("targets"))
+    # one short entry per day of the calendar, however busy the source
+    history = days.groupBy("source").agg(F.collect_list(F.struct("day", "bytes", "targets")).alias("days")).select(
+        "source", F.explode("days").alias("d"), F.sort_array("days.bytes").alias("all_bytes"), F.sort_array("days.targets").alias("all_targets"))
+    return history.select("source", "d.day", "d.bytes", "d.targets", _median_of_others(F.col("all_bytes"), F.col("d.bytes")).alias("usual_bytes"),
+                          _median_of_others(F.col("all_targets"), F.col("d.targets")).alias("usual_targets"))

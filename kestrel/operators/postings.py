@@ -7,12 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.salary import annual_salary
 from kestrel.functions.text import lower_ascii_whitespace_tokens, remove_words
-from kestrel.operators.ranking import dense_ids
+from kestrel.operators.ranking import dense_ids, rank_within
 
 # Keywords of a big-data engineer posting: "data", "big", "engineer".
 BIG_DATA_KEYWORDS = ["数据", "大", "工程师"]
@@ -92,3 +92,24 @@ def pay_by_category(posts: DataFrame) -> DataFrame:
     return adverts.groupBy("cate", "expr").agg(
         F.count(F.lit(1)).alias("adverts"), F.count(pay).alias("priced"), F.percentile(pay, 0.5).alias("median_pay"),
         F.min(pay).alias("lowest_pay"), F.max(pay).alias("highest_pay"))
+
+
+def category_requirements(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` terms that set the adverts of each category apart: those with
+    the greatest lead of their share in the category over that in all others.
+
+    Postings that differ in their id only are one advert, and a term counts
+    once per advert.  Adverts without a category or description are left out.
+    """
+    adverts = posts.select("slry", "title", "expr", "cate", "dscr").where("cate is not null and dscr != ''").distinct()
+    terms = F.array_distinct(remove_words(lower_ascii_whitespace_tokens("dscr"), DEFAULT_STOP_WORDS))
+    # a null term in every advert counts the adverts themselves
+    counts = adverts.select("cate", F.explode(F.array_append(terms, F.lit(None))).alias("term")).groupBy("cate", "term").agg(
+        F.count(F.lit(1)).alias("adverts")).withColumn("everywhere", F.sum("adverts").over(Window.partitionBy("term")))
+    sizes = counts.where("term is null").select("cate", F.col("adverts").alias("size"), (F.col("everywhere") - F.col("adverts")).alias("others"))
+    shares = counts.where("term is not null").join(sizes, "cate").select(
+        "cate", "term", "adverts", (F.col("adverts") / F.col("size")).alias("share"),
+        F.when(F.col("others") > 0, (F.col("everywhere") - F.col("adverts")) / F.nullif("others", F.lit(0))).otherwise(0.0).alias("other_share"))
+    lead = F.round(F.col("share") - F.col("other_share"), 9)
+    return rank_within(shares.withColumn("lead", lead).where("lead > 0"), ["cate"], [F.desc("lead"), F.asc("term")], k).select(
+        "cate", "rank", "term", "adverts", "share", "other_share")

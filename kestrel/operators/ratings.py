@@ -132,3 +132,35 @@ def movie_rankings(ratings: DataFrame, viewers: DataFrame, films: DataFrame, k:
             .unionByName(shape(men, "men_popular", "movie_id", "rating_count"))
             .unionByName(shape(women, "women_popular", "movie_id", "rating_count"))
             .unionByName(shape(active, "active_users", "user_id", "rating_count", title=None)))
+
+
+def cohort_rankings(ratings: DataFrame, viewers: DataFrame, films: DataFrame, gender: str | None = None,
+                    age_range: tuple[int, int] | None = None, k: int = 10, min_count: int = 6) -> DataFrame:
+    """Five leaderboards of one viewer cohort in one table of (ranking, rank,
+    id, title, value).
+
+    Every pair of a rating and a viewers row of the cohort counts.  The
+    rankings of men and women keep the age range but not ``gender``.  A rating
+    that is null or NaN has no part in the means.
+    """
+    def rows(condition):
+        return F.count(F.when(condition, F.lit(1)))
+
+    in_cohort = F.lit(True) if gender is None else F.col("gender") == F.lit(gender)
+    listed = (filter_cohort(viewers, None, age_range).groupBy("user_id")
+              .agg(rows(in_cohort).alias("cohort"), rows(F.col("gender") == "M").alias("men"), rows(F.col("gender") == "F").alias("women"))
+              .where("cohort + men + women > 0"))
+    known = F.col("rating").isNotNull() & ~F.isnan("rating")
+    scores = ratings.select("user_id", "movie_id", "rating").join(listed, "user_id").groupBy("movie_id").agg(
+        F.sum("cohort").alias("cohort"), F.sum("men").alias("men"), F.sum("women").alias("women"),
+        F.sum(F.when(known, F.col("cohort"))).alias("rated"), F.sum(F.when(known, F.col("rating") * F.col("cohort"))).alias("total"))
+    values = {"top_rated": F.when(F.col("rated") >= min_count, F.col("total") / F.col("rated")),
+              **{f"{name}_popular": F.when(F.col(name) > 0, F.col(name).cast("double")) for name in ("cohort", "men", "women")}}
+    entries = F.array(*[F.struct(F.lit(name).alias("ranking"), value.alias("value")) for name, value in values.items()])
+    movies = attach_titles(scores.select("movie_id", F.explode(entries).alias("e")).where("e.value is not null"), films).select(
+        "e.ranking", F.col("movie_id").alias("id"), "title", "e.value")
+    users = (ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).join(listed.where("cohort > 0"), "user_id")
+             .select(F.lit("active_users").alias("ranking"), F.col("user_id").alias("id"), F.lit(None).cast("string").alias("title"),
+                     (F.col("n") * F.col("cohort")).cast("double").alias("value")))
+    return rank_within(movies.unionByName(users), ["ranking"], [F.desc("value"), F.asc("id")], k).select(
+        "ranking", "rank", "id", "title", "value")

@@ -140,3 +140,14 @@ def overheat_episodes(alerts: DataFrame, hot: DataFrame, size_seconds: int = 30,
         "ts >= episode_start and ts < episode_end")
     return inside.groupBy("fan_no", "episode_start", "episode_end", "alert_count").agg(
         F.count(F.lit(1)).alias("hot_readings"), F.max("temp").alias("max_temp"))
+
+
+def power_curve(routed: DataFrame, step: float = 0.5) -> DataFrame:
+    """Mean power of each turbine's Normal readings by wind speed, rounded down
+    to a multiple of ``step``, beside that of all turbines at the same wind."""
+    curves = (routed.where(F.col("status") == "Normal")
+              .groupBy("fan_no", (F.floor(F.col("wind_speed") / step) * step).cast("double").alias("wind_bin"))
+              .agg(F.count(F.lit(1)).alias("readings"), F.sum("power").alias("power")))
+    fleet = curves.groupBy("wind_bin").agg((F.sum("power") / F.sum("readings")).alias("fleet_power"))
+    return curves.join(fleet, "wind_bin").select(
+        "fan_no", "wind_bin", "readings", (F.col("power") / F.col("readings")).alias("mean_power"), "fleet_power")

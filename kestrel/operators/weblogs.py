@@ -182,3 +182,18 @@ def visitor_sessions(visits: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.max("last").alias("last"), F.sum("n").alias("page_views"), F.count(F.lit(1)).alias("distinct_urls"), F.min("first").alias("first")).select(
         "ip", "session_start", F.col("last.time").alias("session_end"), "page_views", "distinct_urls",
         F.col("first.url").alias("entry_url"), F.col("last.url").alias("exit_url"))
+
+
+def visitor_retention(visits: DataFrame) -> DataFrame:
+    """Per day of first visits and number of days later: the new visitors of
+    that day and how many of them came on the later day.
+
+    ``visits`` (ip, time) are first reduced to one row per ip and day, which
+    also makes repeated lines harmless.
+    """
+    days = visits.select("ip", F.to_date("time").alias("day")).distinct()
+    later = F.date_diff("day", "first_day").alias("days_later")
+    cohorts = days.withColumn("first_day", F.min("day").over(Window.partitionBy("ip"))).groupBy("first_day", later).agg(
+        F.count(F.lit(1)).alias("returned"))
+    new = F.max(F.when(F.col("days_later") == 0, F.col("returned"))).over(Window.partitionBy("first_day"))
+    return cohorts.select("first_day", "days_later", new.alias("new_visitors"), "returned")

@@ -165,3 +165,30 @@ UNION ALL
 SELECT 'active_users', rank, user_id, CAST(NULL AS VARCHAR), CAST(rating_count AS DOUBLE)
 FROM ({TOP_ACTIVE_RATERS_SQL})
 """
+
+
+def cohort_rankings(spark: SparkSession, base_dir: str, gender: str | None = "F", age_range: tuple[int, int] | None = (25, 34),
+                    output_dir: str | None = None) -> DataFrame:
+    """The five leaderboards of a viewer cohort, by default women aged 25 to
+    34, stored as one Parquet table per run and read back.  Without ``gender``
+    or ``age_range``, any value passes."""
+    result = R.cohort_rankings(*_tables(spark, base_dir, "ratings", "viewers", "films"), gender=gender, age_range=age_range)
+    target = output_dir or os.path.join(new_work_dir(spark, "cohort_rankings"), "rankings")
+    result.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+COHORT_RANKINGS_SQL = """
+WITH p AS (SELECT r.*, v.gender FROM ratings r JOIN viewers v ON r.user_id = v.user_id WHERE v.age BETWEEN 25 AND 34),
+m AS (
+  SELECT 'top_rated' AS ranking, movie_id, avg(rating) AS value FROM p
+  WHERE gender = 'F' AND rating IS NOT NULL AND NOT isnan(rating) GROUP BY movie_id HAVING count(*) >= 6
+  UNION ALL SELECT 'cohort_popular', movie_id, count(*) FROM p WHERE gender = 'F' GROUP BY movie_id
+  UNION ALL SELECT 'men_popular', movie_id, count(*) FROM p WHERE gender = 'M' GROUP BY movie_id
+  UNION ALL SELECT 'women_popular', movie_id, count(*) FROM p WHERE gender = 'F' GROUP BY movie_id),
+c AS (
+  SELECT ranking, m.movie_id AS id, title, value FROM m JOIN films f ON f.movie_id = m.movie_id
+  UNION ALL SELECT 'active_users', user_id, NULL, count(*) FROM p WHERE gender = 'F' GROUP BY user_id)
+SELECT ranking, CAST(row_number() OVER (PARTITION BY ranking ORDER BY value DESC, id) AS INTEGER) AS rank, id, title, value
+FROM c QUALIFY rank <= 10
+"""

@@ -145,3 +145,25 @@ SELECT cate, expr, CAST(count(*) AS BIGINT) AS adverts, CAST(count(pay) AS BIGIN
 FROM (SELECT cate, expr, {_ANNUAL_EXPR} AS pay FROM (SELECT DISTINCT slry, title, expr, cate, dscr FROM job_posts))
 GROUP BY cate, expr
 """
+
+
+def category_requirements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each job category asks for: the ten terms that set its adverts
+    apart from all others."""
+    return P.category_requirements(_posts(spark, base_dir))
+
+
+CATEGORY_REQUIREMENTS_SQL = f"""
+WITH a AS (SELECT row_number() OVER () AS id, * FROM (
+             SELECT DISTINCT slry, title, expr, cate, dscr FROM job_posts WHERE cate IS NOT NULL AND dscr <> '')),
+t AS (SELECT DISTINCT id, cate, unnest(list_filter({_TOKENS_EXPR},
+        lambda t: lower(t) NOT IN ('the', 'and', 'of', '负责', '公司', '相关', '以上'))) AS term FROM a),
+n AS (SELECT cate, count(*) AS size, (SELECT count(*) FROM a) - count(*) AS others FROM a GROUP BY cate),
+e AS (SELECT term, count(*) AS everywhere FROM t GROUP BY term),
+s AS (SELECT t.cate, t.term, count(*) AS adverts, count(*) / any_value(size) AS share,
+             coalesce((any_value(everywhere) - count(*)) / nullif(any_value(others), 0), 0) AS other_share
+      FROM t JOIN n ON t.cate = n.cate JOIN e ON t.term = e.term GROUP BY t.cate, t.term)
+SELECT cate, CAST(row_number() OVER (PARTITION BY cate ORDER BY round(share - other_share, 9) DESC, term) AS INTEGER) AS rank,
+       term, CAST(adverts AS BIGINT) AS adverts, share, other_share
+FROM s WHERE round(share - other_share, 9) > 0 QUALIFY rank <= 10
+"""

@@ -192,3 +192,17 @@ SELECT e.*, CAST(count(*) AS BIGINT) AS hot_readings, max(h.temp) AS max_temp
 FROM e JOIN ({ROUTE_TURBINE_STATUS_SQL}) h ON h.fan_no = e.fan_no AND h.ts >= episode_start AND h.ts < episode_end
 WHERE h.status = 'Normal' AND h.temp > 25 AND NOT isnan(h.temp) GROUP BY ALL
 """
+
+
+def turbine_power_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Power of each turbine by wind speed beside the fleet's, to find turbines
+    that yield too little at the same wind."""
+    return T.power_curve(_routed(spark, base_dir))
+
+
+TURBINE_POWER_CURVE_SQL = f"""
+WITH r AS (SELECT fan_no, floor(wind_speed * 2) / 2 AS wind_bin, power FROM ({ROUTE_TURBINE_STATUS_SQL}) WHERE status = 'Normal'),
+f AS (SELECT wind_bin, avg(power) AS fleet_power FROM r GROUP BY wind_bin)
+SELECT fan_no, r.wind_bin, CAST(count(*) AS BIGINT) AS readings, avg(power) AS mean_power, any_value(fleet_power) AS fleet_power
+FROM r JOIN f ON r.wind_bin = f.wind_bin GROUP BY fan_no, r.wind_bin
+"""

@@ -241,15 +241,18 @@ def visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.visitor_sessions(W.timed_visits(lines))
 
 
-VISITOR_SESSIONS_SQL = f"""
-WITH v AS (
+_TIMED_VISITS_SQL = f"""
   SELECT file_name, line_no, f[7] AS url, f[1] AS ip,
          try_strptime(substr(f[4], 2), '%d/%b/%Y:%H:%M:%S') - to_minutes(
            CAST(f[5][1] || '1' AS INTEGER) * (60 * CAST(f[5][2:3] AS INTEGER) + CAST(f[5][4:5] AS INTEGER))) AS t
   FROM (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, {_split_sql('line', "' '", ' ')} AS f
         FROM log_lines WHERE file_name LIKE '%.log')
   WHERE len(f) >= 7 AND regexp_matches(f[4], '^\\[[0-9]{{2}}/[A-Z][a-z]{{2}}/[0-9]{{4}}(:[0-9]{{2}}){{3}}$')
-    AND regexp_matches(f[5], '^[+-][0-9]{{4}}\\]$')),
+    AND regexp_matches(f[5], '^[+-][0-9]{{4}}\\]$')
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+WITH v AS ({_TIMED_VISITS_SQL}),
 s AS (
   SELECT *, sum(CASE WHEN t <= p + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
               OVER (PARTITION BY ip ORDER BY t, file_name, line_no ROWS UNBOUNDED PRECEDING) AS k
@@ -259,3 +262,36 @@ SELECT ip, min(t) AS session_start, max(t) AS session_end, CAST(count(*) AS BIGI
        first(url ORDER BY t, file_name, line_no) AS entry_url, last(url ORDER BY t, file_name, line_no) AS exit_url
 FROM s GROUP BY ip, k
 """
+
+
+def visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each day's new visitors come back, and after how many days."""
+    return W.visitor_retention(W.timed_visits(W.access_lines(load_table(spark, base_dir, "log_lines"))))
+
+
+VISITOR_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT ip, CAST(t AS DATE) AS day FROM ({_TIMED_VISITS_SQL}) WHERE t IS NOT NULL),
+f AS (SELECT ip, min(day) AS first_day FROM d GROUP BY ip),
+n AS (SELECT first_day, count(*) AS new_visitors FROM f GROUP BY first_day)
+SELECT f.first_day, CAST(d.day - f.first_day AS INTEGER) AS days_later, CAST(any_value(new_visitors) AS BIGINT) AS new_visitors,
+       CAST(count(*) AS BIGINT) AS returned
+FROM d JOIN f ON d.ip = f.ip JOIN n ON n.first_day = f.first_day GROUP BY f.first_day, days_later
+"""
+
+
+def unusual_senders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily traffic and targets of every network address beside its other
+    days, to expose data leaks and scans."""
+    return L.daily_senders(W.distinct_lines(_prefixed(spark, base_dir, "net/")))
+
+
+UNUSUAL_SENDERS_SQL = f"""
+WITH d AS (
+  SELECT f[2] AS source, CAST(make_timestamp(CAST(f[1] AS BIGINT) * 1000000) AS DATE) AS day,
+         CAST(sum(CAST(f[5] AS BIGINT)) AS BIGINT) AS bytes, CAST(count(DISTINCT f[3]) AS BIGINT) AS targets
+  FROM (SELECT DISTINCT ON (file_name, line_no) {_split_sql('line', "','", ',')} AS f FROM log_lines WHERE file_name LIKE 'net/%')
+  WHERE len(f) >= 5 AND f[2] <> '' AND f[3] <> '' AND regexp_full_match(f[1], '[0-9]{{1,10}}') AND regexp_full_match(f[5], '[0-9]{{1,18}}')
+  GROUP BY ALL)
+SELECT d.source, d.day, d.bytes, d.targets, CAST(median(o.bytes) AS DOUBLE) AS usual_bytes, CAST(median(o.targets) AS DOUBLE) AS usual_targets
+FROM d LEFT JOIN d o ON o.source = d.source AND o.day <> d.day GROUP BY ALL
+"""
