@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.ml import air as M
+from kestrel.ml import forecasts
 from kestrel.ml.evaluation import classification_error, regression_rmse
 from kestrel.operators import air_quality as A
 from kestrel.operators.ranking import category_index
+from kestrel.session import new_work_dir
+from kestrel.sources.files import read_parquet, write_parquet
 from kestrel.sources.tables import load_table
 
 
@@ -94,3 +100,22 @@ def pollution_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
 def pollution_regressor_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Root mean squared error of the regressor on held-out rows."""
     return regression_rmse(pollution_regressor(spark, base_dir), "pm", "prediction")
+
+
+def pollution_forecast(spark: SparkSession, base_dir: str, cutoff: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """Each station's PM2.5 concentration and level 24 hours after every reading.
+
+    The model learns from the readings before ``cutoff`` (UTC text, by default
+    four fifths of the way through the series).  The forecasts and their
+    measured ``quality`` are stored side by side.
+    """
+    target = output_dir or new_work_dir(spark, "pollution_forecast")
+    paths = {name: os.path.join(target, name) for name in ("examples", "forecasts", "quality")}
+    write_parquet(forecasts.pollution_examples(_readings(spark, base_dir)), paths["examples"])
+    write_parquet(forecasts.forecast_pollution(read_parquet(spark, paths["examples"]), cutoff), paths["forecasts"])
+    result = read_parquet(spark, paths["forecasts"])
+    write_parquet(forecasts.pollution_quality(result), paths["quality"])
+    quality = read_parquet(spark, paths["quality"]).first()
+    logging.getLogger(__name__).info("pollution forecasts: error %s, repeating the reading %s, giving the mean %s",
+                                     quality.rmse, quality.rmse_repeated, quality.rmse_mean)
+    return result.drop("pm", "mean_pm")

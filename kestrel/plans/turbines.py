@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.ml import forecasts as M
 from kestrel.operators import telemetry as T
 from kestrel.operators.ranking import dense_ids
 from kestrel.session import new_work_dir
@@ -206,3 +208,23 @@ f AS (SELECT wind_bin, avg(power) AS fleet_power FROM r GROUP BY wind_bin)
 SELECT fan_no, r.wind_bin, CAST(count(*) AS BIGINT) AS readings, avg(power) AS mean_power, any_value(fleet_power) AS fleet_power
 FROM r JOIN f ON r.wind_bin = f.wind_bin GROUP BY fan_no, r.wind_bin
 """
+
+
+def overheat_forecast(spark: SparkSession, base_dir: str, cutoff: str | None = None, output_dir: str | None = None) -> DataFrame:
+    """The chance of every turbine, minute by minute, to overheat within ten
+    minutes.
+
+    The model learns from the feed before ``cutoff`` (UTC text, by default four
+    fifths of the way through the feed).  The forecasts and their measured
+    ``quality`` are stored side by side.
+    """
+    target = output_dir or new_work_dir(spark, "overheat_forecast")
+    paths = {name: os.path.join(target, name) for name in ("examples", "forecasts", "quality")}
+    routed = _routed(spark, base_dir)
+    write_parquet(M.overheat_examples(routed, T.overheat_alerts(routed)), paths["examples"])
+    write_parquet(M.forecast_overheating(read_parquet(spark, paths["examples"]), cutoff), paths["forecasts"])
+    forecasts = read_parquet(spark, paths["forecasts"])
+    write_parquet(M.overheat_quality(forecasts), paths["quality"])
+    quality = read_parquet(spark, paths["quality"]).first()
+    logging.getLogger(__name__).info("overheat forecasts: AUC %s over %s rows", quality.auc, quality.test_rows)
+    return forecasts

@@ -8,8 +8,10 @@ import datetime as dt
 import pytest
 
 from kestrel.operators import artists as A
+from kestrel.operators import clicks as C
 from kestrel.operators import logfiles as L
 from kestrel.operators import postings as P
+from kestrel.operators import ratings as R
 from kestrel.operators import telemetry as T
 from kestrel.operators import weblogs as W
 
@@ -99,3 +101,58 @@ def test_query_report_counts_and_breaks_ties_by_url(spark):
     clicks = spark.createDataFrame(rows, "session string, query string, result_rank int, url string")
     assert sorted(tuple(r) for r in L.query_report(clicks).collect()) == [
         ("", 1, 1, 2.0, "", 1), (" tea", 1, 1, 2.0, "/z", 1), ("[tea]", 1, 1, None, "/z", 1), ("tea", 4, 3, 2.0, "/a", 2)]
+
+
+def test_cohort_rankings_count_pairs_and_keep_the_age_range(spark):
+    viewers = [("1", "F", 25), ("1", "F", 25), ("2", "M", 30), ("3", " F", 30), ("4", "F", 18), ("5", None, 30), ("6", "F", None)]
+    nan = float("nan")
+    ratings = [("1", "a", 5.0), ("1", "a", 4.0), ("1", "a", 3.0), ("1", "b", nan), ("1", "b", None), ("1", "x", 5.0), ("2", "b", 1.0), ("3", "b", 1.0),
+               ("4", "a", 1.0), ("5", "b", 2.0), ("6", "b", 2.0)]
+    tables = [spark.createDataFrame(ratings, "user_id string, movie_id string, rating double"),
+              spark.createDataFrame(viewers, "user_id string, gender string, age int"),
+              spark.createDataFrame([("a", "Same"), ("b", "Same")], "movie_id string, title string")]
+    got = sorted(tuple(r) for r in R.cohort_rankings(*tables, gender="F", age_range=(25, 34)).collect())
+    assert got == [("active_users", 1, "1", None, 12.0), ("cohort_popular", 1, "a", "Same", 6.0), ("cohort_popular", 2, "b", "Same", 4.0),
+                   ("men_popular", 1, "b", "Same", 1.0), ("top_rated", 1, "a", "Same", 4.0),
+                   ("women_popular", 1, "a", "Same", 6.0), ("women_popular", 2, "b", "Same", 4.0)]
+    everyone = {tuple(r)[:3]: r.value for r in R.cohort_rankings(*tables).collect()}
+    assert everyone["cohort_popular", 1, "b"] == 8.0 and everyone["cohort_popular", 2, "a"] == 7.0
+
+
+def test_expected_installs_follow_the_clicked_apps(spark):
+    clicks = [(1, 7, 1), (1, 7, 0), (1, 8, 0), (2, 7, 0), (2, 7, 1), (2, 9, None), (3, 9, None)]
+    got = C.expected_installs(spark.createDataFrame(clicks, "ip long, app int, is_attributed int")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 3, 1, 1.0), (2, 2, 1, 1.0)]
+
+
+def test_power_curve_rounds_wind_down(spark):
+    rows = [("A", 7.5, 100.0, "Normal"), ("A", 7.99, 300.0, "Normal"), ("A", 8.0, 10.0, "Normal"), ("B", 7.6, 500.0, "Normal"), ("B", 7.6, 9e9, "Abnormal")]
+    got = T.power_curve(spark.createDataFrame(rows, "fan_no string, wind_speed double, power double, status string")).collect()
+    assert sorted(tuple(r) for r in got) == [("A", 7.5, 2, 200.0, 300.0), ("A", 8.0, 1, 10.0, 10.0), ("B", 7.5, 1, 500.0, 300.0)]
+
+
+def test_terms_that_set_a_category_apart(spark):
+    posts = [(1, "开发", "Java java SQL"), (2, "开发", "Java java SQL"), (3, "开发", "java the"), (4, "数据", "sql etl"), (5, "数据", ""), (6, None, "java"),
+             (7, "数据", None)]
+    table = spark.createDataFrame([(i, None, None, None, c, d) for i, c, d in posts],
+                                  "post_id long, slry string, title string, expr string, cate string, dscr string")
+    assert sorted(tuple(r) for r in P.category_requirements(table).collect()) == [
+        ("开发", 1, "java", 2, 1.0, 0.0), ("数据", 1, "etl", 1, 1.0, 0.0), ("数据", 2, "sql", 1, 1.0, 0.5)]
+    alone = P.category_requirements(table.where("cate = '开发'")).collect()
+    assert [(r.term, r.other_share) for r in sorted(alone, key=lambda r: r["rank"])] == [("java", 0.0), ("sql", 0.0)]
+
+
+def test_returning_visitors(spark):
+    visits = [("x", at(1, 23, 59)), ("x", at(2, 0, 0)), ("x", at(2, 9, 0)), ("y", at(1, 8, 0)), ("y", at(5, 8, 0)), ("z", at(2, 8, 0))]
+    got = W.visitor_retention(spark.createDataFrame(visits, "ip string, time timestamp")).collect()
+    first, second = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    assert sorted(tuple(r) for r in got) == [(first, 0, 2, 2), (first, 1, 2, 1), (first, 4, 2, 1), (second, 0, 1, 1)]
+
+
+def test_days_of_a_sender_beside_its_others(spark):
+    day = 86_400
+    lines = [f"{d * day},s,{target},80,{size},web" for d, target, size in ((0, "a", 10), (0, "a", 5), (0, "b", 5), (1, "a", 20), (2, "a", 90), (3, "c", 40))]
+    lines += ["5,one,a,80,7", "5,one,a,80,", "5,,a,80,7,web", "5,one,,80,7,web", "12345678901,one,a,80,7,web", "5,one,a,80,-7,web", "5,one,a,80,7\n,web", "", ",,,"]
+    got = L.daily_senders(spark.createDataFrame([(x,) for x in lines], "line string")).collect()
+    assert sorted((r.source, r.day.day, *r[2:]) for r in got) == [
+        ("one", 1, 7, 1, None, None), ("s", 1, 20, 2, 40.0, 1.0), ("s", 2, 20, 1, 40.0, 1.0), ("s", 3, 90, 1, 20.0, 1.0), ("s", 4, 40, 1, 20.0, 1.0)]
