@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.llm import fingerprints, html_text, neighbours, packing
 from kestrel.llm.language_id import identify_languages
@@ -146,6 +147,17 @@ def test_a_word_put_into_one_long_paragraph_changes_little(spark):
     assert got[1].near_next > 0.8 and got[3].near_next > 0.9 and got[5].near_edited > 0.3
 
 
+def test_pieces_are_the_same_with_the_faster_pattern(spark):
+    # made-up texts; some have the wide punctuation that needs the full pattern
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("ab kp.,!?;\n" + wide) for _ in range(600)) for wide in ("", "é", "语", "。", "，", "！？、") for _ in range(5)]
+    for t in texts:
+        plain = not set(t) & set(fingerprints.WIDE)
+        assert not plain or re.findall(fingerprints.NARROW_PIECE, t) == re.findall(fingerprints.PIECE, t)
+    got = spark.createDataFrame(list(enumerate(texts)), "i long, text string").select("i", F.size(fingerprints.digests(F.col("text")))).collect()
+    assert dict(got) == {i: len(set(re.findall(fingerprints.PIECE, t))) for i, t in enumerate(texts)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("allow", "com", "/"), ("block", "ex.com", "/en/"), ("allow", "www.ex.com", "/en/")], "verdict string, host string, path string")
     urls = {"http://ex.com/en/1": ("ex.com/en/", "block"), "http://a.WWW.ex.com/en/?q": ("www.ex.com/en/", "allow"), "http://myex.com/en/": ("com/", "allow"),
