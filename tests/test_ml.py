@@ -182,6 +182,26 @@ def test_best_split_equals_trying_all_cuts():
     assert abs(sums[0, 0, 0] - g[x <= want[1]].sum()) < 1e-9
 
 
+def test_a_child_that_is_not_counted_is_what_remains_of_its_parent(monkeypatch):
+    rng = np.random.default_rng(5)
+    settings = boosting.BoostingSettings(max_depth=4, min_rows_per_leaf=20, damping=1.0)
+    x, widths = rng.integers(0, 9, (3, 4000)).astype(np.uint8), [9, 9, 9]
+    slope = np.stack([rng.normal(size=4000) + (x[0] > 4) * (x[1] - 3.0), rng.random(4000)])
+    trees, counted = [], []
+    for many in (10 ** 9, 0):
+        monkeypatch.setattr(boosting, "MANY_ROWS", many)
+        plan, grow = boosting._Plan(settings), boosting._Growing(x, slope, settings)
+        counted.append(0)
+        for _ in range(settings.max_depth):
+            grow.rows = plan.tree.deal(x, grow.rows)
+            counted[-1] += sum(len(grow.rows[n]) for n in plan.counted)
+            plan.split(grow.spread(widths, plan.counted), widths, [True, False, False])
+        trees.append(plan.tree)
+    assert trees[0].feature.tolist() == trees[1].feature.tolist() and (trees[0].feature >= 0).sum() > 7
+    assert abs(trees[0].apply(x) - trees[1].apply(x)).max() < 1e-9
+    assert counted[1] < 0.7 * counted[0]
+
+
 def test_a_model_without_positives_or_rows(spark):
     rows = _clicks(spark, 400).withColumn("y", F.lit(0))
     for table in (rows, rows.limit(0)):
