@@ -202,6 +202,21 @@ def test_a_child_that_is_not_counted_is_what_remains_of_its_parent(monkeypatch):
     assert counted[1] < 0.7 * counted[0]
 
 
+def test_features_counted_at_once_spread_as_each_alone(monkeypatch):
+    rng = np.random.default_rng(7)
+    widths = [128, 25, 116, 7, 128, 72, 1, 106, 128, 128]
+    x = np.stack([rng.integers(0, w, 3000) for w in widths]).astype(np.uint8)
+    bundles = boosting._Bundles(x, widths)
+    assert sorted(f for b in bundles.features for f in b) == list(range(10)) and len(bundles.features) == 4
+    slope, rows = rng.random((2, 3000)), np.flatnonzero(rng.random(3000) < 0.6)
+    found = []
+    for many in (10 ** 9, 0):
+        monkeypatch.setattr(boosting, "MANY_ROWS", many)
+        found.append(boosting._Growing(x, slope, boosting.BoostingSettings(), rows).spread(widths)[0])
+    assert found[0].shape == (sum(widths), 3) and abs(found[0] - found[1]).max() < 1e-9
+    assert found[0][:128, 2].tolist() == np.bincount(x[0][rows], minlength=128).tolist()
+
+
 def test_a_model_without_positives_or_rows(spark):
     rows = _clicks(spark, 400).withColumn("y", F.lit(0))
     for table in (rows, rows.limit(0)):
