@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from kestrel.ml import boosting
@@ -217,6 +219,20 @@ def test_features_counted_at_once_spread_as_each_alone(monkeypatch):
     assert found[0][:128, 2].tolist() == np.bincount(x[0][rows], minlength=128).tolist()
 
 
+def test_a_share_moves_few_bytes_and_stays_the_same():
+    rng, n = np.random.default_rng(8), 20_000
+    table = pa.record_batch({"a": rng.random(n), "_label": rng.integers(0, 2, n).astype(float),
+                             "_weight": rng.choice([1.0, 400.0], n), "_fold": rng.integers(0, 2, n)})
+    binning = boosting.Binning(("a",), {}, {"a": np.linspace(0.1, 0.9, 9)})
+    share = boosting._Share(iter([table]), binning, boosting.BoostingSettings(), 1).start(np.zeros(1))
+    tree = boosting._Plan(share.s).tree
+    want = share.scored_spread([tree], [np.array([0])])
+    moved = pickle.dumps(share)
+    assert len(moved) < 15 * n
+    found = pickle.loads(moved).scored_spread([tree], [np.array([0])])
+    assert all((a == b).all() for a, b in zip(want, found))
+
+
 def test_a_model_without_positives_or_rows(spark):
     rows = _clicks(spark, 400).withColumn("y", F.lit(0))
     for table in (rows, rows.limit(0)):
